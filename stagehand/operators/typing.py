@@ -142,21 +142,29 @@ def row_is_valid(spec: TableSpec, raw_names: list[str] | None = None) -> Column:
     return cond
 
 
+# Prefix of every error raised for a value a table cannot store, so callers can tell data
+# rejections apart from other failures.
+REJECT_MARK = "[stagehand:rejected]"
+
+
+def strict_value(c: ColumnSpec, raw: Column) -> Column:
+    """The typed value, raising an error that names the column when a non-NULL value cannot be stored."""
+    msg = F.concat(
+        F.lit(f"{REJECT_MARK} value of column {c.name} cannot be stored as {c.ddl_type} ("),
+        F.coalesce(c.reason(raw), F.lit("")),
+        F.lit("): "),
+        F.substring(raw.cast("string"), 1, 200),
+    )
+    return F.when(c.reason(raw).isNull(), c.typed(raw)).otherwise(F.raise_error(msg)).cast(c.spark_type)
+
+
 def coerce(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = None, strict: bool = True) -> DataFrame:
     """Typed columns in spec order. ``strict`` raises on the first failing non-NULL value."""
     raw_names = raw_names or spec.names
     out = []
     for c, raw in zip(spec.columns, raw_names):
         rc = F.col(f"`{raw}`")
-        typed = c.typed(rc)
-        if strict:
-            msg = F.concat(
-                F.lit(f"value of column {c.name} cannot be stored as {c.ddl_type} ("),
-                F.coalesce(c.reason(rc), F.lit("")),
-                F.lit("): "),
-                F.substring(rc.cast("string"), 1, 200),
-            )
-            typed = F.when(c.reason(rc).isNull(), typed).otherwise(F.raise_error(msg).cast(c.spark_type))
+        typed = strict_value(c, rc) if strict else c.typed(rc)
         out.append(typed.cast(c.spark_type).alias(c.name))
     out += [F.col(f"`{n}`").cast(t).alias(n) for n, t in spec.extra]
     return df.select(*out)

@@ -14,6 +14,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagehand.operators.typing import REJECT_MARK
+
 NULL_MARK = r"\N"
 # U+0000 cannot occur in this format, so it can stand in for an escaped backslash while decoding.
 _HOLD = "\u0000"
@@ -53,7 +55,7 @@ def read_delimited_text(spark: SparkSession, path: str, names: list[str]) -> Dat
     checked = F.when(
         F.size(fields) == n, fields
     ).otherwise(
-        F.raise_error(F.concat(F.lit(f"expected {n} tab-separated fields in line: "), F.col("value")))
+        F.raise_error(F.concat(F.lit(f"{REJECT_MARK} expected {n} tab-separated fields in line: "), F.col("value")))
     )
     return raw.select(checked.alias("_f")).select(
         *[decode_field(F.col("_f").getItem(i)).alias(name) for i, name in enumerate(names)]
