@@ -90,11 +90,11 @@ def daily_purchase_totals_files(
     landing_dir: str,
     output_dir: str,
     checkpoint_dir: str,
-    late_days: int = 60,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running daily totals over landed purchase files; returns the current total per day."""
-    run_daily_totals(
-        spark, landing_dir, PURCHASE_LANDING_SCHEMA, output_dir, checkpoint_dir, late_days, max_files_per_trigger
-    )
+    """Running daily totals over landed purchase files; returns the current total per day.
+
+    Lines are counted once however late or often they arrive (see ``streaming.daily_totals``).
+    """
+    run_daily_totals(spark, landing_dir, PURCHASE_LANDING_SCHEMA, output_dir, checkpoint_dir, max_files_per_trigger)
     return current_daily_totals(spark, output_dir)

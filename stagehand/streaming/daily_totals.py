@@ -1,53 +1,63 @@
 """Running daily sales totals over landing purchase files.
 
-The stream drops repeated lines (equal in the eight business columns, across files) and sums the
-countable lines per invoice day. Both steps are stateful operators on the invoice time with a
-watermark of ``late_days``: a file landing up to that many days after the invoices it holds still
-counts in their day, and state for older days is dropped, so state stays bounded by the lateness
-window instead of growing with history.
-
-Each micro-batch emits the days it changed (update mode) with their full running totals; the
-batch is written to its own ``batch_id=n`` folder (idempotent on replay), and the current result is
-the latest emitted row per day. Restarts resume from the checkpoint, so nothing is counted twice.
+Lines equal in the eight business columns count once even when they arrive in different files, and
+a file may land any time after its invoices. The job therefore keeps, on shared storage, the table of
+distinct countable lines it has already counted, partitioned by batch and invoice day:
+
+1. a micro-batch takes the new files, keeps the countable lines and drops repeats within the batch;
+2. it anti-joins them with the lines counted by earlier batches, reading only the invoice days the
+   batch touches (the seen-lines table is partitioned by day, so the join prunes the rest);
+3. it writes the new lines to ``lines/batch_id=n`` and their per-day sums to ``deltas/batch_id=n``.
+
+The running total of a day is the sum of its deltas. No line is dropped for being late, the result
+does not depend on arrival order, and a replayed batch overwrites its own folders and ignores its own
+earlier attempt when it looks for seen lines, so restarts never double count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagehand.functions.dates import parse_us_minute
 from stagehand.functions.numbers import money
 from stagehand.operators.purchases import BUSINESS, is_counted_sale, with_values
-from stagehand.streaming.arrival import BATCH_COLUMN, batch_path, landed_csv_stream
+from stagehand.streaming.arrival import BATCH_COLUMN, batch_path, landed_csv_stream, run_until_caught_up
 
 RESULT_SCHEMA = "invoice_day date, n_lines bigint, total_quantity bigint, revenue decimal(38,4)"
 
 
-def event_time(wall_clock) -> F.Column:
-    """A zone-free wall-clock time as the instant with the same UTC reading.
-
-    Watermarks need an instant type; reading the wall clock as UTC keeps day boundaries at local
-    midnight and is unaffected by the session time zone or daylight saving.
-    """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, wall_clock))
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
 
 
-def daily_totals_stream(lines: DataFrame, late_days: int = 60) -> DataFrame:
-    """Streaming aggregation: distinct countable lines per invoice day (update-mode output)."""
-    valued = with_values(lines).where(is_counted_sale()).withColumns(
-        {"_event": event_time(F.col("_ts")), "invoice_day": F.to_date("_ts")}
+def new_lines(batch: DataFrame, seen: DataFrame | None, batch_id: int) -> DataFrame:
+    """Countable lines of ``batch`` not counted by an earlier batch, with their invoice day."""
+    lines = (
+        with_values(batch.select(*BUSINESS))
+        .where(is_counted_sale())
+        .select(*BUSINESS)
+        .distinct()
+        .withColumn("invoice_day", F.to_date(parse_us_minute("invoice_date")))
     )
-    deduped = valued.withWatermark("_event", f"{late_days} days").dropDuplicates(BUSINESS + ["_event"])
-    return deduped.groupBy(F.window("_event", "1 day").alias("w"), "invoice_day").agg(
+    if seen is None:
+        return lines
+    earlier = seen.where(F.col(BATCH_COLUMN) < batch_id).select(*BUSINESS, "invoice_day")
+    cond = [lines["invoice_day"] == earlier["invoice_day"]] + [lines[c].eqNullSafe(earlier[c]) for c in BUSINESS]
+    return lines.join(earlier, cond, "left_anti")
+
+
+def day_deltas(lines: DataFrame) -> DataFrame:
+    """Per-day line count, quantity and exact revenue of ``lines``."""
+    return with_values(lines).groupBy("invoice_day").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("_qty").alias("total_quantity"),
         F.sum("_amount").alias("revenue"),
-    ).select(
-        "invoice_day",
-        F.col("n_lines").cast("bigint").alias("n_lines"),
-        F.col("total_quantity").cast("bigint").alias("total_quantity"),
-        money(F.col("revenue")).alias("revenue"),
     )
 
 
@@ -57,39 +67,31 @@ def run_daily_totals(
     raw_schema: str,
     output_dir: str,
     checkpoint_dir: str,
-    late_days: int = 60,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Process every landed file not yet seen, writing each batch's changed days, then stop."""
-    stream = landed_csv_stream(spark, landing_dir, raw_schema, max_files_per_trigger)
-    totals = daily_totals_stream(stream, late_days)
+    """Process every landed file not yet seen, updating the counted lines and the per-day deltas."""
+    lines_dir = f"{output_dir.rstrip('/')}/lines"
+    deltas_dir = f"{output_dir.rstrip('/')}/deltas"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(output_dir, batch_id))
-
-    query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+        fresh = new_lines(batch, _read_or_none(spark, lines_dir), batch_id).persist()
+        try:
+            fresh.write.mode("overwrite").partitionBy("invoice_day").parquet(batch_path(lines_dir, batch_id))
+            day_deltas(fresh).write.mode("overwrite").parquet(batch_path(deltas_dir, batch_id))
+        finally:
+            fresh.unpersist()
+
+    stream = landed_csv_stream(spark, landing_dir, raw_schema, max_files_per_trigger)
+    run_until_caught_up(stream, checkpoint_dir, per_batch)
 
 
 def current_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest running totals per day from the batch folders (one small row per day and batch)."""
-    try:
-        emitted = spark.read.parquet(output_dir)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], RESULT_SCHEMA)
-        raise
-    latest = F.row_number().over(Window.partitionBy("invoice_day").orderBy(F.col(BATCH_COLUMN).desc()))
-    return (
-        emitted.withColumn("__rank", latest)
-        .where(F.col("__rank") == 1)
-        .select("invoice_day", "n_lines", "total_quantity", "revenue")
+    """Running totals per day: the sum of every batch's deltas (one small row per day and batch)."""
+    deltas = _read_or_none(spark, f"{output_dir.rstrip('/')}/deltas")
+    if deltas is None:
+        return spark.createDataFrame([], RESULT_SCHEMA)
+    return deltas.groupBy("invoice_day").agg(
+        F.sum("n_lines").cast("bigint").alias("n_lines"),
+        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
+        money(F.sum("revenue")).alias("revenue"),
     )
