@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 US_MINUTE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2})$"
 ISO_MINUTE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2}))?$"
-MINUTE_FORMAT = "yyyy-MM-dd HH:mm"
 
 
 def _col(c) -> Column:
@@ -49,5 +48,17 @@ def parse_table_timestamp(text) -> Column:
 
 
 def format_minute(ts) -> Column:
-    """Minute-precision ISO text, ``yyyy-MM-dd HH:mm``."""
-    return F.date_format(_col(ts), MINUTE_FORMAT)
+    """Minute-precision ISO text, ``yyyy-MM-dd HH:mm``, built from the wall-clock fields.
+
+    ``date_format`` renders through the session time zone and moves times that fall in a
+    daylight-saving gap; the fields of a ``timestamp_ntz`` never move.
+    """
+    t = _col(ts)
+    text = F.format_string("%04d-%02d-%02d %02d:%02d", F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t))
+    return F.when(t.isNotNull(), text)
+
+
+def format_month(ts) -> Column:
+    """``yyyy-MM`` of a wall-clock timestamp, independent of the session time zone."""
+    t = _col(ts)
+    return F.when(t.isNotNull(), F.format_string("%04d-%02d", F.year(t), F.month(t)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagehand.functions.dates import format_minute, parse_us_minute
+from stagehand.functions.dates import format_minute, format_month, parse_us_minute
 from stagehand.functions.missing import NA_TOKENS, is_missing
 from stagehand.functions.numbers import money, normalize_customer_id, whole_number
 from stagehand.operators.clean import drop_incomplete, normalize_name, null_tokens, require_non_empty
@@ -120,7 +120,7 @@ def monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _purchases(spark, source_dir, BUSINESS)
     lines = with_values(distinct_lines(with_values(raw).where(is_counted_sale())))
     keyed = lines.select(
-        F.date_format("_ts", "yyyy-MM").alias("month"),
+        format_month(F.col("_ts")).alias("month"),
         normalize_name(F.col("country")).alias("country"),
         "invoice_no",
         "_amount",
