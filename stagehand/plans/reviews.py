@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.text import (
@@ -118,24 +118,20 @@ def customer_review_summary(spark: SparkSession, source_dir: str, keyword: str =
 def dedupe_reviews(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per review id; ids whose rows disagree in cid or text go to a quarantine.
 
-    The rows are shuffled once, by ``id_review``: removing exact repeats and counting an id's distinct
-    versions both reuse that partitioning. Kept rows and quarantined rows are written in the same job
-    to ``<output_dir>/status=kept`` and ``<output_dir>/status=quarantined``; the kept rows are returned.
+    Exact repeats collapse in a group-by that pre-aggregates per task before its shuffle, so even a
+    row copied across a third of the table ships once per task. Versions per id are counted by a
+    second partial aggregation and joined back by id. Kept rows and quarantined rows are written in
+    the same job to ``<output_dir>/status=kept`` and ``<output_dir>/status=quarantined``; the kept
+    rows are returned.
     """
     output_dir = output_dir or f"{run_folder(spark, 'dedupe_reviews')}/reviews"
-    distinct_rows = (
-        _reviews(spark, source_dir)
-        .repartition("id_review")
-        .groupBy("id_review", "cid", "review_str")
-        .agg(F.lit(1).alias("_one"))
-        .drop("_one")
-    )
-    versions = F.count(F.lit(1)).over(Window.partitionBy("id_review"))
-    classified = distinct_rows.select(
+    distinct_rows = _reviews(spark, source_dir).select(*REVIEW_COLUMNS).distinct()
+    versions = distinct_rows.groupBy("id_review").agg(F.count(F.lit(1)).alias("versions"))
+    classified = distinct_rows.join(versions, "id_review").select(
         "cid",
         "review_str",
         "id_review",
-        F.when(versions == 1, F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
+        F.when(F.col("versions") == 1, F.lit("kept")).otherwise(F.lit("quarantined")).alias("status"),
     )
     classified.write.mode("overwrite").partitionBy("status").parquet(output_dir)
     return (
@@ -258,3 +254,44 @@ def scan_reviews_infer_file(spark: SparkSession, input_path: str) -> DataFrame:
         F.col("review_str").cast("string").alias("review_str"),
         F.col("id_review").cast("bigint").alias("id_review"),
     )
+
+
+# --- near duplicates ----------------------------------------------------------------------------
+
+
+def review_near_duplicate_groups(
+    spark: SparkSession, source_dir: str, similarity: tuple[int, int] = (4, 5), min_tokens: int = 5
+) -> DataFrame:
+    """Groups of reviews that are near copies, following chains of similar pairs.
+
+    Each distinct (id, text) gets the set of its distinct non-empty tokens; sets under ``min_tokens``
+    take no part. Two ids are linked when some pair of their sets has Jaccard similarity of at least
+    ``similarity[0] / similarity[1]``; groups are the connected components of linked ids. Output: one
+    row per id in a group of two or more, with the group's smallest id and its size.
+    """
+    from stagehand.operators.similarity import connected_components, distinct_sets, similar_pairs
+    from stagehand.workspace import cut_lineage
+
+    num, den = similarity
+    texts = _reviews(spark, source_dir, ["id_review", "review_str"]).where(F.col("review_str").isNotNull()).distinct()
+    token_sets = texts.select(
+        "id_review", F.array_distinct(F.filter(tokenize("review_str"), lambda t: t != "")).alias("tokens")
+    )
+    sets, links = distinct_sets(token_sets, "id_review", "tokens", min_tokens)
+    sets = cut_lineage(sets)
+    pairs = cut_lineage(similar_pairs(sets, num, den))
+    # Only a set shared by two ids, or one in a similar pair, can join ids; other sets are dead ends.
+    shared = links.groupBy("set").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("set")
+    paired = pairs.select(F.col("set_a").alias("set")).unionByName(pairs.select(F.col("set_b").alias("set")))
+    useful = links.join(shared.unionByName(paired).distinct(), "set", "left_semi")
+    edges = useful.select(
+        F.concat(F.lit("i:"), F.col("member").cast("string")).alias("src"), F.concat(F.lit("s:"), "set").alias("dst")
+    ).unionByName(
+        pairs.select(F.concat(F.lit("s:"), "set_a").alias("src"), F.concat(F.lit("s:"), "set_b").alias("dst"))
+    )
+    labels = connected_components(edges)
+    ids = labels.where(F.col("node").startswith("i:")).select(
+        F.substring("node", 3, 40).cast("bigint").alias("id_review"), "label"
+    )
+    groups = ids.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"), F.min("id_review").alias("group_id"))
+    return ids.join(groups.where(F.col("group_size") >= 2), "label").select("id_review", "group_id", "group_size")
