@@ -295,3 +295,43 @@ def review_near_duplicate_groups(
     )
     groups = ids.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"), F.min("id_review").alias("group_id"))
     return ids.join(groups.where(F.col("group_size") >= 2), "label").select("id_review", "group_id", "group_size")
+
+
+# --- sentiment model ------------------------------------------------------------------------------
+
+
+def review_documents(reviews: DataFrame) -> DataFrame:
+    """One document per review id: its distinct non-blank texts, in a fixed order, joined by newlines."""
+    texts = reviews.where(F.col("review_str").rlike(r"\S")).select("id_review", "review_str").distinct()
+    return texts.groupBy("id_review").agg(
+        F.concat_ws("\n", F.array_sort(F.collect_list("review_str"))).alias("doc")
+    )
+
+
+def train_review_sentiment(spark: SparkSession, source_dir: str, model_path: str | None = None, folds: int = 5):
+    """Train the sentiment classifier on latest human labels; score every review id out of fold.
+
+    Returns the :class:`stagehand.operators.classify.Scored` result; the model trained on all labels
+    is written to ``model_path``. Ids without any non-blank text get the share of positive labels.
+    """
+    from stagehand.operators.classify import score_out_of_fold
+
+    reviews = _reviews(spark, source_dir, ["id_review", "review_str"])
+    labels = latest_labels(_labels(spark, source_dir))
+    scored = score_out_of_fold(review_documents(reviews), labels, "id_review", folds)
+    model_path = model_path or f"{run_folder(spark, 'review_sentiment_model')}/model"
+    scored.model.write().overwrite().save(model_path)
+    prior = labels.agg(F.avg(F.col("label").cast("double")).alias("prior")).first()["prior"] or 0.0
+    all_ids = reviews.select("id_review").distinct()
+    result = all_ids.join(scored.scores, "id_review", "left").select(
+        "id_review",
+        F.coalesce("p_positive", F.lit(prior)).cast("double").alias("p_positive"),
+        F.coalesce("predicted", F.lit(1 if prior >= 0.5 else 0)).cast("int").alias("predicted"),
+    )
+    return result, scored
+
+
+def review_sentiment_model(spark: SparkSession, source_dir: str, model_path: str | None = None) -> DataFrame:
+    """Sentiment score and prediction per review id (labelled ids scored out of fold)."""
+    result, _ = train_review_sentiment(spark, source_dir, model_path)
+    return result
