@@ -271,3 +271,24 @@ def insert_with_defaults(spark: SparkSession, raw: DataFrame, table: str, spec:
         default = F.expr(defaults[c.name]) if defaults.get(c.name) else F.lit(None)
         cols.append(F.when(rc.isNull(), default.cast(c.spark_type)).otherwise(strict_value(c, rc)).alias(c.name))
     return run_all_or_nothing(lambda: append_rows(raw.select(*cols), table))
+
+
+def refresh_purchases_jdbc_file(
+    spark: SparkSession, csv_path: str, url: str, table: str, properties: dict[str, str] | None = None
+) -> int:
+    """Rebuild a purchase table in an external database from a purchase CSV, all or nothing.
+
+    The database commits each writer separately, so every row is validated in a first pass (one
+    aggregation, nothing written); only when no value fails are the rows typed and written, replacing
+    the target's rows while keeping its definition (the target is created when absent).
+    """
+    from stagehand.operators.typing import row_is_valid
+    from stagehand.sources.jdbc import replace_jdbc_rows
+
+    raw = read_purchase_csv(spark, csv_path)
+    bad = run_all_or_nothing(lambda: raw.where(~row_is_valid(PURCHASE_LIVE)).limit(1).count())
+    if bad:
+        raise DataRejected(f"{csv_path} holds values the purchase table cannot store; nothing written")
+    typed = coerce(raw, PURCHASE_LIVE)
+    replace_jdbc_rows(typed, url, table, properties)
+    return typed.count()
