@@ -19,27 +19,43 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _from_parts(text: Column, pattern: str, order: tuple[int, int, int, int, int], sec_group: int | None):
+def _from_parts(text: Column, pattern: str, separators: str, order: tuple[int, int, int, int, int]) -> Column:
+    """The wall-clock time spelled by ``text`` once it matches ``pattern``; NULL if not a real time.
+
+    The fields come from one ``split``; month, day (against the month's length), hour, minute and
+    second are range-checked before ``make_timestamp_ntz``, which is cheaper than its ``try_`` form
+    and never raises.
+    """
+    parts = F.split(text, separators, -1)
+
     def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i).cast("int")
+        return F.get(parts, i).try_cast("int")
 
     y, mo, d, h, mi = (part(i) for i in order)
-    sec = F.lit(0) if sec_group is None else F.coalesce(
-        F.nullif(F.regexp_extract(text, pattern, sec_group), F.lit("")).cast("int"), F.lit(0)
+    sec = F.coalesce(part(5), F.lit(0))
+    month_ok = mo.between(1, 12)
+    month_days = F.dayofmonth(F.last_day(F.make_date(y, F.when(month_ok, mo).otherwise(F.lit(1)), F.lit(1))))
+    valid = (
+        text.rlike(pattern)
+        & month_ok
+        & d.between(1, 31)
+        & (d <= month_days)
+        & h.between(0, 23)
+        & mi.between(0, 59)
+        & sec.between(0, 59)
+        & y.between(1, 9999)
     )
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, sec.cast("decimal(8,6)"))
+    return F.when(valid, F.make_timestamp_ntz(y, mo, d, h, mi, sec))
 
 
 def parse_us_minute(text) -> Column:
     """``M/d/yyyy H:m`` (padding optional) to ``timestamp_ntz``; NULL when absent, malformed or not a real time."""
-    t = _col(text)
-    return F.when(t.rlike(US_MINUTE), _from_parts(t, US_MINUTE, (3, 1, 2, 4, 5), None))
+    return _from_parts(_col(text), US_MINUTE, "[/ :]", (2, 0, 1, 3, 4))
 
 
 def parse_iso_minute(text) -> Column:
     """``yyyy-MM-dd HH:mm[:ss]`` to ``timestamp_ntz``; NULL when malformed."""
-    t = _col(text)
-    return F.when(t.rlike(ISO_MINUTE), _from_parts(t, ISO_MINUTE, (1, 2, 3, 4, 5), 6))
+    return _from_parts(_col(text), ISO_MINUTE, "[- :]", (0, 1, 2, 3, 4))
 
 
 def parse_table_timestamp(text) -> Column:

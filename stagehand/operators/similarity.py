@@ -41,29 +41,35 @@ def distinct_sets(members: DataFrame, member_col: str, tokens_col: str, min_size
 
 
 def candidate_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Pairs of sets (set_a < set_b) sharing a prefix token and passing the length filter."""
+    """Pairs of sets (set_a < set_b) that can reach the threshold, found without comparing all pairs.
+
+    For sets ``x`` no larger than ``y`` (ties broken by set key), an overlap of
+    ``a = ceil(t / (1 + t) * (|x| + |y|))`` needs a shared token among the first ``|x| - a + 1`` tokens
+    of ``x`` and the first ``|y| - a + 1`` tokens of ``y``; since ``a >= ceil(2t / (1 + t) * |x|)`` and
+    ``a >= ceil(t * |y|)``, the smaller set is indexed by its shorter prefix and the larger set probes
+    with its ``t``-prefix. Length and positional filters prune the matches before pairs are de-duplicated.
+    """
     exploded = sets.select("set", "size", F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "token").withColumn(
-        "pos", F.row_number().over(_by_set_rare_first())
+    ranked = exploded.join(freq, "token").withColumn("pos", F.row_number().over(_by_set_rare_first()))
+    probe_len = F.col("size") - F.expr(f"CAST(({num} * size + {den} - 1) DIV {den} AS INT)") + 1
+    index_len = F.col("size") - F.expr(f"CAST((2 * {num} * size + {num} + {den} - 1) DIV ({num} + {den}) AS INT)") + 1
+    probe = ranked.where(F.col("pos") <= probe_len).select("set", "size", "token", "pos")
+    index = probe.where(F.col("pos") <= index_len)
+    a, b = index.alias("a"), probe.alias("b")
+    a_first = (F.col("a.size") < F.col("b.size")) | (
+        (F.col("a.size") == F.col("b.size")) & (F.col("a.set") < F.col("b.set"))
     )
-    prefix_len = F.col("size") - F.expr(f"CAST(({num} * size + {den} - 1) DIV {den} AS INT)") + 1
-    prefix = ranked.where(F.col("pos") <= prefix_len).select("set", "size", "token", "pos")
-    a, b = prefix.alias("a"), prefix.alias("b")
-    small = F.least(F.col("a.size"), F.col("b.size"))
-    large = F.greatest(F.col("a.size"), F.col("b.size"))
+    # Length filter: |y| * t <= |x| for |x| <= |y|.
+    sizes_ok = den * F.col("a.size") >= num * F.col("b.size")
     # Positional filter: after a shared token at positions (i, j) at most 1 + min(|x| - i, |y| - j)
-    # tokens can be shared; the pair's first shared token must allow the overlap the threshold needs,
-    # ceil(num / (num + den) * (|x| + |y|)).
+    # tokens can be shared; the pair's first shared token must leave room for the needed overlap.
     reachable = 1 + F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
-    needed_times = F.col("a.size") + F.col("b.size")
-    return (
-        a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.set") < F.col("b.set")))
-        .where(den * small >= num * large)
-        .where((num + den) * reachable >= num * needed_times)
-        .select(F.col("a.set").alias("set_a"), F.col("b.set").alias("set_b"))
-        .distinct()
-    )
+    room_ok = (num + den) * reachable >= num * (F.col("a.size") + F.col("b.size"))
+    matches = a.join(b, (F.col("a.token") == F.col("b.token")) & a_first).where(sizes_ok & room_ok)
+    return matches.select(
+        F.least("a.set", "b.set").alias("set_a"), F.greatest("a.set", "b.set").alias("set_b")
+    ).distinct()
 
 
 def _by_set_rare_first():

@@ -34,11 +34,15 @@ def _purchases(spark: SparkSession, source_dir: str, columns: list[str] | None =
 
 
 def normalize_invoice_dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw invoice dates parsed to ``timestamp_ntz`` and minute ISO text; NULL where they do not parse."""
-    ts = parse_us_minute("invoice_date")
-    return _purchases(spark, source_dir, ["invoice_no", "invoice_date"]).select(
-        "invoice_no", "invoice_date", ts.alias("invoice_ts"), format_minute(ts).alias("invoice_iso")
+    """Raw invoice dates parsed to ``timestamp_ntz`` and minute ISO text; NULL where they do not parse.
+
+    The timestamp is computed in its own projection and the text is formatted from that column, so
+    the parse runs once per row.
+    """
+    parsed = _purchases(spark, source_dir, ["invoice_no", "invoice_date"]).select(
+        "invoice_no", "invoice_date", parse_us_minute("invoice_date").alias("invoice_ts")
     )
+    return parsed.select("invoice_no", "invoice_date", "invoice_ts", format_minute("invoice_ts").alias("invoice_iso"))
 
 
 def purchases_with_customer(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -103,11 +103,11 @@ def clean_purchase_rows(raw: DataFrame) -> DataFrame:
     A kept row whose date does not parse raises, so a job writing this frame fails as a whole.
     """
     kept = drop_incomplete(raw.select(*BUSINESS), BUSINESS, tokens=NA_TOKENS)
-    ts = parse_us_minute("invoice_date")
-    iso = F.when(ts.isNotNull(), format_minute(ts)).otherwise(
+    with_ts = kept.withColumn("__ts", parse_us_minute("invoice_date"))
+    iso = F.when(F.col("__ts").isNotNull(), format_minute("__ts")).otherwise(
         F.raise_error(F.concat(F.lit(f"{REJECT_MARK} invoice_date does not parse: "), F.col("invoice_date")))
     )
-    return kept.withColumn("invoice_date", iso)
+    return with_ts.withColumn("invoice_date", iso).drop("__ts")
 
 
 def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool = True) -> CleanedPurchases:
