@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +23,26 @@ from pyspark.sql import functions as F
 WORD_SPLIT = r"[^\p{L}\p{N}']+"
 
 
+def words_of(text) -> F.Column:
+    """Lower-cased words of a text (runs of letters, digits and apostrophes), empty strings dropped."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.filter(F.split(F.lower(col), WORD_SPLIT), lambda w: F.length(w) > 0)
+
+
+def document_words(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, words): the distinct words over all texts of each id.
+
+    Words are exploded and de-duplicated per id before they are gathered, so what one id collects is
+    bounded by the vocabulary, however many texts or copies the id has.
+    """
+    pairs = texts.select(id_col, F.explode(words_of(text_col)).alias("word")).distinct()
+    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("word")).alias("words"))
+
+
 def text_pipeline(num_features: int = 1 << 16, reg: float = 0.1, max_iter: int = 50) -> Pipeline:
-    """``doc`` text and ``label`` -> ``probability`` of label 1."""
+    """``words`` (distinct words of a document) and ``label`` -> ``probability`` of label 1."""
     return Pipeline(
         stages=[
-            RegexTokenizer(inputCol="doc", outputCol="words", pattern=WORD_SPLIT, toLowercase=True),
             HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
         ]
@@ -47,7 +62,7 @@ def _p1(df: DataFrame) -> F.Column:
 
 
 def score_out_of_fold(docs: DataFrame, labels: DataFrame, id_col: str, folds: int = 5) -> Scored:
-    """Score every row of ``docs`` (id, doc); labelled rows out of fold.
+    """Score every row of ``docs`` (id, words); labelled rows out of fold.
 
     ``labels`` has (id, label). Returns scores with ``p_positive`` and ``predicted`` (p >= 0.5).
     """

@@ -71,12 +71,17 @@ def with_file_position(df: DataFrame) -> DataFrame:
     return df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
 
 
+# Above this many input files the per-file offsets are joined with a shuffle instead of broadcast.
+MAX_BROADCAST_FILES = 200_000
+
+
 def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
     """Number the rows 1.. in stored order (files by path, then row within file).
 
     Rows are never moved to one task: each file's row count is aggregated (one row per file), the
     counts are turned into starting offsets over that small per-file table, and the offsets are
-    joined back by file. The offsets table has one row per input file, so it is broadcast.
+    joined back by file. The offsets table has one row per input file; it is broadcast only when the
+    scan's file list (known on the driver before any job runs) is under ``MAX_BROADCAST_FILES``.
     """
     located = with_file_position(df)
     from pyspark.sql import Window
@@ -86,8 +91,9 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
         "__file",
         (F.sum("__n").over(Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1))).alias("__start"),
     ).select("__file", F.coalesce("__start", F.lit(0)).alias("__start"))
+    small = len(df.inputFiles()) <= MAX_BROADCAST_FILES
     return (
-        located.join(F.broadcast(offsets), "__file")
+        located.join(F.broadcast(offsets) if small else offsets, "__file")
         .withColumn(name, (F.col("__start") + F.col("__row") + 1).cast("bigint"))
         .drop("__start")
     )

@@ -301,11 +301,11 @@ def review_near_duplicate_groups(
 
 
 def review_documents(reviews: DataFrame) -> DataFrame:
-    """One document per review id: its distinct non-blank texts, in a fixed order, joined by newlines."""
-    texts = reviews.where(F.col("review_str").rlike(r"\S")).select("id_review", "review_str").distinct()
-    return texts.groupBy("id_review").agg(
-        F.concat_ws("\n", F.array_sort(F.collect_list("review_str"))).alias("doc")
-    )
+    """(id_review, words): the distinct words over every non-blank text of each review id."""
+    from stagehand.operators.classify import document_words
+
+    texts = reviews.where(F.col("review_str").rlike(r"\S")).select("id_review", "review_str")
+    return document_words(texts, "id_review", "review_str")
 
 
 def train_review_sentiment(spark: SparkSession, source_dir: str, model_path: str | None = None, folds: int = 5):
