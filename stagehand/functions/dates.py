@@ -19,24 +19,20 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _from_parts(text: Column, pattern: str, separators: str, order: tuple[int, int, int, int, int]) -> Column:
-    """The wall-clock time spelled by ``text`` once it matches ``pattern``; NULL if not a real time.
+def _checked_time(ok: Column, y, mo, d, h, mi, sec) -> Column:
+    """``make_timestamp_ntz`` over extracted text fields when ``ok``; NULL if not a real time.
 
-    The fields come from one ``split``; month, day (against the month's length), hour, minute and
-    second are range-checked before ``make_timestamp_ntz``, which is cheaper than its ``try_`` form
-    and never raises.
+    Month, day (against the month's length), hour, minute and second are range-checked first, so the
+    call never raises; that is cheaper than ``try_make_timestamp_ntz``. Fields are extracted with
+    ``substring_index`` / ``substr`` rather than regular expressions, so repeating them inside
+    conditional expressions, where Catalyst cannot share subexpressions, stays cheap.
     """
-    parts = F.split(text, separators, -1)
-
-    def part(i: int) -> Column:
-        return F.get(parts, i).try_cast("int")
-
-    y, mo, d, h, mi = (part(i) for i in order)
-    sec = F.coalesce(part(5), F.lit(0))
+    y, mo, d, h, mi = (c.try_cast("int") for c in (y, mo, d, h, mi))
+    sec = F.coalesce(sec.try_cast("int"), F.lit(0))
     month_ok = mo.between(1, 12)
     month_days = F.dayofmonth(F.last_day(F.make_date(y, F.when(month_ok, mo).otherwise(F.lit(1)), F.lit(1))))
     valid = (
-        text.rlike(pattern)
+        ok
         & month_ok
         & d.between(1, 31)
         & (d <= month_days)
@@ -48,19 +44,43 @@ def _from_parts(text: Column, pattern: str, separators: str, order: tuple[int, i
     return F.when(valid, F.make_timestamp_ntz(y, mo, d, h, mi, sec))
 
 
+def _us_fields(t: Column) -> tuple[Column, ...]:
+    date, clock = F.substring_index(t, " ", 1), F.substring_index(t, " ", -1)
+    return (
+        F.substring_index(date, "/", -1),
+        F.substring_index(date, "/", 1),
+        F.substring_index(F.substring_index(date, "/", 2), "/", -1),
+        F.substring_index(clock, ":", 1),
+        F.substring_index(clock, ":", -1),
+        F.lit(None).cast("string"),
+    )
+
+
+def _iso_fields(t: Column) -> tuple[Column, ...]:
+    return tuple(F.substr(t, F.lit(start), F.lit(n)) for start, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
+
+
 def parse_us_minute(text) -> Column:
     """``M/d/yyyy H:m`` (padding optional) to ``timestamp_ntz``; NULL when absent, malformed or not a real time."""
-    return _from_parts(_col(text), US_MINUTE, "[/ :]", (2, 0, 1, 3, 4))
+    t = _col(text)
+    return _checked_time(t.rlike(US_MINUTE), *_us_fields(t))
 
 
 def parse_iso_minute(text) -> Column:
     """``yyyy-MM-dd HH:mm[:ss]`` to ``timestamp_ntz``; NULL when malformed."""
-    return _from_parts(_col(text), ISO_MINUTE, "[- :]", (0, 1, 2, 3, 4))
+    t = _col(text)
+    return _checked_time(t.rlike(ISO_MINUTE), *_iso_fields(t))
 
 
 def parse_table_timestamp(text) -> Column:
-    """Either the cleaned ISO form or the raw US form, as a warehouse load accepts both."""
-    return F.coalesce(parse_iso_minute(text), parse_us_minute(text))
+    """Either the cleaned ISO form or the raw US form, as a warehouse load accepts both.
+
+    Each field is taken from whichever form the text has, and one range check covers both.
+    """
+    t = _col(text)
+    iso = t.rlike(ISO_MINUTE)
+    fields = [F.when(iso, a).otherwise(b) for a, b in zip(_iso_fields(t), _us_fields(t))]
+    return _checked_time(iso | t.rlike(US_MINUTE), *fields)
 
 
 def format_minute(ts) -> Column:
