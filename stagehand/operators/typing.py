@@ -66,21 +66,28 @@ class ColumnSpec:
             return parse_us_minute(raw)
         return parse_table_timestamp(raw)
 
-    def reason(self, raw: Column) -> Column:
-        """Why a non-NULL raw value cannot be stored, or NULL when it can."""
+    def reason(self, raw: Column, typed: Column | None = None) -> Column:
+        """Why a non-NULL raw value cannot be stored, or NULL when it can.
+
+        Pass ``typed`` (the column holding ``self.typed(raw)``) to reuse a value already computed.
+        """
+        typed = self.typed(raw) if typed is None else typed
         if self.kind == "text":
             if not self.max_length:
                 return F.lit(None).cast("string")
             return F.when(F.char_length(raw) > self.max_length, F.lit("too_long"))
-        if self.kind == "int":
-            return F.when(raw.isNull(), F.lit(None)).when(~raw.rlike(WHOLE), F.lit("not_integer")).when(
-                raw.try_cast("int").isNull(), F.lit("out_of_range")
+        if self.kind in ("int", "decimal"):
+            form, bad_form = (WHOLE, "not_integer") if self.kind == "int" else (DECIMAL, "not_decimal")
+            return F.when(raw.isNull(), F.lit(None)).when(~raw.rlike(form), F.lit(bad_form)).when(
+                typed.isNull(), F.lit("out_of_range")
             )
-        if self.kind == "decimal":
-            return F.when(raw.isNull(), F.lit(None)).when(~raw.rlike(DECIMAL), F.lit("not_decimal")).when(
-                raw.try_cast(self.spark_type).isNull(), F.lit("out_of_range")
-            )
-        return F.when(raw.isNotNull() & self.typed(raw).isNull(), F.lit("bad_timestamp"))
+        return F.when(raw.isNotNull() & typed.isNull(), F.lit("bad_timestamp"))
+
+    def fits(self, raw: Column, typed: Column) -> Column:
+        """True when the raw value is NULL or can be stored (``typed`` holds ``self.typed(raw)``)."""
+        if self.kind == "text":
+            return F.lit(True) if not self.max_length else raw.isNull() | (F.char_length(raw) <= self.max_length)
+        return raw.isNull() | typed.isNotNull()
 
 
 @dataclass(frozen=True)
@@ -106,6 +113,20 @@ class TableSpec:
         return ", ".join(cols)
 
 
+def _typed_name(i: int) -> str:
+    return f"__typed_{i}"
+
+
+def with_typed(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = None) -> DataFrame:
+    """Add each column's typed value (``__typed_<i>``) in one projection, so it is computed once."""
+    raw_names = raw_names or spec.names
+    return df.withColumns({_typed_name(i): c.typed(F.col(f"`{r}`")) for i, (c, r) in enumerate(zip(spec.columns, raw_names))})
+
+
+def _drop_typed(df: DataFrame, spec: TableSpec) -> DataFrame:
+    return df.drop(*[_typed_name(i) for i in range(len(spec.columns))])
+
+
 def violations(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """One row per failing (row, column): ``keep`` columns, ``column_name``, ``raw_value``, ``reason``.
 
@@ -114,32 +135,39 @@ def violations(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = Non
     """
     raw_names = raw_names or spec.names
     keep = keep or []
+    typed = with_typed(df, spec, raw_names)
     checks = F.array(
         *[
             F.struct(
                 F.lit(raw).alias("column_name"),
                 F.col(f"`{raw}`").cast("string").alias("raw_value"),
-                c.reason(F.col(f"`{raw}`")).alias("reason"),
+                c.reason(F.col(f"`{raw}`"), F.col(_typed_name(i))).alias("reason"),
             )
-            for c, raw in zip(spec.columns, raw_names)
+            for i, (c, raw) in enumerate(zip(spec.columns, raw_names))
         ]
     )
     failing = F.filter(checks, lambda s: s["reason"].isNotNull())
     return (
-        df.select(*[F.col(f"`{k}`") for k in keep], failing.alias("_fail"))
+        typed.select(*[F.col(f"`{k}`") for k in keep], failing.alias("_fail"))
         .where(F.size("_fail") > 0)
         .select(*[F.col(f"`{k}`") for k in keep], F.explode("_fail").alias("_f"))
         .select(*[F.col(f"`{k}`") for k in keep], "_f.column_name", "_f.raw_value", "_f.reason")
     )
 
 
-def row_is_valid(spec: TableSpec, raw_names: list[str] | None = None) -> Column:
-    """True when every field of the row can be stored."""
+def flag_valid(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = None, name: str = "__valid") -> DataFrame:
+    """``df`` plus a boolean column ``name``: every field of the row can be stored."""
     raw_names = raw_names or spec.names
+    typed = with_typed(df, spec, raw_names)
     cond = F.lit(True)
-    for c, raw in zip(spec.columns, raw_names):
-        cond = cond & c.reason(F.col(f"`{raw}`")).isNull()
-    return cond
+    for i, (c, raw) in enumerate(zip(spec.columns, raw_names)):
+        cond = cond & c.fits(F.col(f"`{raw}`"), F.col(_typed_name(i)))
+    return _drop_typed(typed.withColumn(name, cond), spec)
+
+
+def keep_valid(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = None) -> DataFrame:
+    """The rows whose every field can be stored (the rows :func:`violations` does not list)."""
+    return flag_valid(df, spec, raw_names, "__valid").where(F.col("__valid")).drop("__valid")
 
 
 # Prefix of every error raised for a value a table cannot store, so callers can tell data
@@ -147,27 +175,30 @@ def row_is_valid(spec: TableSpec, raw_names: list[str] | None = None) -> Column:
 REJECT_MARK = "[stagehand:rejected]"
 
 
-def strict_value(c: ColumnSpec, raw: Column) -> Column:
+def strict_value(c: ColumnSpec, raw: Column, typed: Column | None = None) -> Column:
     """The typed value, raising an error that names the column when a non-NULL value cannot be stored."""
+    typed = c.typed(raw) if typed is None else typed
     msg = F.concat(
-        F.lit(f"{REJECT_MARK} value of column {c.name} cannot be stored as {c.ddl_type} ("),
-        F.coalesce(c.reason(raw), F.lit("")),
-        F.lit("): "),
+        F.lit(f"{REJECT_MARK} value of column {c.name} cannot be stored as {c.ddl_type}: "),
         F.substring(raw.cast("string"), 1, 200),
     )
-    return F.when(c.reason(raw).isNull(), c.typed(raw)).otherwise(F.raise_error(msg)).cast(c.spark_type)
+    return F.when(c.fits(raw, typed), typed).otherwise(F.raise_error(msg)).cast(c.spark_type)
 
 
 def coerce(df: DataFrame, spec: TableSpec, raw_names: list[str] | None = None, strict: bool = True) -> DataFrame:
-    """Typed columns in spec order. ``strict`` raises on the first failing non-NULL value."""
+    """Typed columns in spec order. ``strict`` raises on the first failing non-NULL value.
+
+    Each column is typed once in its own projection; the strict check then reads that column.
+    """
     raw_names = raw_names or spec.names
+    typed = with_typed(df, spec, raw_names)
     out = []
-    for c, raw in zip(spec.columns, raw_names):
-        rc = F.col(f"`{raw}`")
-        typed = strict_value(c, rc) if strict else c.typed(rc)
-        out.append(typed.cast(c.spark_type).alias(c.name))
+    for i, (c, raw) in enumerate(zip(spec.columns, raw_names)):
+        t = F.col(_typed_name(i))
+        value = strict_value(c, F.col(f"`{raw}`"), t) if strict else t
+        out.append(value.cast(c.spark_type).alias(c.name))
     out += [F.col(f"`{n}`").cast(t).alias(n) for n, t in spec.extra]
-    return df.select(*out)
+    return typed.select(*out)
 
 
 # Warehouse purchase table as the daily refresh defines it.

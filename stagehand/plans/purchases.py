@@ -302,7 +302,7 @@ def validate_purchase_types(spark: SparkSession, source_dir: str, quarantine_pat
 
 def valid_purchase_rows(df: DataFrame) -> DataFrame:
     """Rows whose eight business fields all fit the live purchase table (the rows validation does not list)."""
-    from stagehand.operators.typing import row_is_valid
+    from stagehand.operators.typing import keep_valid
 
     spec = TableSpec(
         tuple(
@@ -310,7 +310,7 @@ def valid_purchase_rows(df: DataFrame) -> DataFrame:
             for c in PURCHASE_LIVE.columns
         )
     )
-    return df.where(row_is_valid(spec, BUSINESS))
+    return keep_valid(df, spec, BUSINESS)
 
 
 def customer_behavior_metrics(spark: SparkSession, source_dir: str, keyword: str = "good") -> DataFrame:

@@ -264,13 +264,17 @@ def insert_with_defaults(spark: SparkSession, raw: DataFrame, table: str, spec:
     are filled from them in one projection, which is what an INSERT naming a column subset does row
     by row. A column without a default becomes NULL when omitted; a named value is typed strictly.
     """
+    from stagehand.operators.typing import with_typed
+
     defaults = {name: expr for name, _, expr in table_definition(spark, table)}
+    typed = with_typed(raw, spec, BUSINESS)
     cols = []
-    for c, raw_name in zip(spec.columns, BUSINESS):
+    for i, (c, raw_name) in enumerate(zip(spec.columns, BUSINESS)):
         rc = F.col(f"`{raw_name}`")
         default = F.expr(defaults[c.name]) if defaults.get(c.name) else F.lit(None)
-        cols.append(F.when(rc.isNull(), default.cast(c.spark_type)).otherwise(strict_value(c, rc)).alias(c.name))
-    return run_all_or_nothing(lambda: append_rows(raw.select(*cols), table))
+        value = strict_value(c, rc, F.col(f"__typed_{i}"))
+        cols.append(F.when(rc.isNull(), default.cast(c.spark_type)).otherwise(value).alias(c.name))
+    return run_all_or_nothing(lambda: append_rows(typed.select(*cols), table))
 
 
 def refresh_purchases_jdbc_file(
@@ -282,11 +286,11 @@ def refresh_purchases_jdbc_file(
     aggregation, nothing written); only when no value fails are the rows typed and written, replacing
     the target's rows while keeping its definition (the target is created when absent).
     """
-    from stagehand.operators.typing import row_is_valid
+    from stagehand.operators.typing import flag_valid
     from stagehand.sources.jdbc import replace_jdbc_rows
 
     raw = read_purchase_csv(spark, csv_path)
-    bad = run_all_or_nothing(lambda: raw.where(~row_is_valid(PURCHASE_LIVE)).limit(1).count())
+    bad = run_all_or_nothing(lambda: flag_valid(raw, PURCHASE_LIVE).where(~F.col("__valid")).limit(1).count())
     if bad:
         raise DataRejected(f"{csv_path} holds values the purchase table cannot store; nothing written")
     typed = coerce(raw, PURCHASE_LIVE)

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagehand.operators.typing import TableSpec, row_is_valid
+from stagehand.operators.typing import TableSpec, flag_valid
 from stagehand.sources.files import RFC4180_READ, RFC4180_WRITE, read_csv
 
 BATCH_COLUMN = "batch_id"
@@ -88,7 +88,7 @@ def split_whole_files(batch: DataFrame, spec: TableSpec, raw_names: list[str], f
     Validity is aggregated per file (one row per file in the batch) and joined back by file name, so a
     file is accepted or rejected whole.
     """
-    flagged = batch.withColumn("__ok", row_is_valid(spec, raw_names))
+    flagged = flag_valid(batch, spec, raw_names, "__ok")
     per_file = flagged.groupBy(file_column).agg(F.bool_and("__ok").alias("__file_ok"))
     accepted = flagged.join(per_file.where("__file_ok"), file_column, "left_semi").drop("__ok")
     rejected = per_file.where(~F.col("__file_ok")).select(file_column)
