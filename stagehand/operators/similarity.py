@@ -31,30 +31,43 @@ def set_key(tokens) -> F.Column:
 
 
 def distinct_sets(members: DataFrame, member_col: str, tokens_col: str, min_size: int) -> tuple[DataFrame, DataFrame]:
-    """(sets, membership): one row per distinct token set with ``size``; and (member, set) links."""
+    """(sets, links): one row per distinct token set (``set`` id, ``tokens``, ``size``) and (member, set).
+
+    Set ids are 64-bit numbers assigned once and checkpointed, so later joins and shuffles carry a
+    long instead of the set's hash key, and the ids stay fixed if a stage is recomputed.
+    """
     keyed = members.where(F.size(tokens_col) >= min_size).select(
-        F.col(member_col).alias("member"), set_key(F.col(tokens_col)).alias("set"), F.col(tokens_col).alias("tokens")
+        F.col(member_col).alias("member"), set_key(F.col(tokens_col)).alias("key"), F.col(tokens_col).alias("tokens")
     )
-    sets = keyed.groupBy("set").agg(F.first("tokens").alias("tokens")).withColumn("size", F.size("tokens"))
-    links = keyed.select("member", "set").distinct()
-    return sets, links
+    sets = keyed.groupBy("key").agg(F.first("tokens").alias("tokens")).withColumn("size", F.size("tokens"))
+    sets = cut_lineage(sets.withColumn("set", F.monotonically_increasing_id()))
+    links = keyed.select("member", "key").distinct().join(sets.select("key", "set"), "key").select("member", "set")
+    return sets.select("set", "tokens", "size"), links
 
 
-def candidate_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
+def _token_ids(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(exploded, vocabulary): (set, size, token) rows, and each token's document frequency and id."""
+    exploded = sets.select("set", "size", F.explode("tokens").alias("token"))
+    vocab = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    vocab = cut_lineage(vocab.withColumn("tid", F.monotonically_increasing_id()))
+    return exploded, vocab
+
+
+def candidate_pairs(sets: DataFrame, num: int, den: int, exploded=None, vocab=None) -> DataFrame:
     """Pairs of sets (set_a < set_b) that can reach the threshold, found without comparing all pairs.
 
-    For sets ``x`` no larger than ``y`` (ties broken by set key), an overlap of
+    For sets ``x`` no larger than ``y`` (ties broken by set id), an overlap of
     ``a = ceil(t / (1 + t) * (|x| + |y|))`` needs a shared token among the first ``|x| - a + 1`` tokens
     of ``x`` and the first ``|y| - a + 1`` tokens of ``y``; since ``a >= ceil(2t / (1 + t) * |x|)`` and
     ``a >= ceil(t * |y|)``, the smaller set is indexed by its shorter prefix and the larger set probes
     with its ``t``-prefix. Length and positional filters prune the matches before pairs are de-duplicated.
     """
-    exploded = sets.select("set", "size", F.explode("tokens").alias("token"))
-    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "token").withColumn("pos", F.row_number().over(_by_set_rare_first()))
+    if exploded is None or vocab is None:
+        exploded, vocab = _token_ids(sets)
+    ranked = exploded.join(vocab, "token").withColumn("pos", F.row_number().over(_by_set_rare_first()))
     probe_len = F.col("size") - F.expr(f"CAST(({num} * size + {den} - 1) DIV {den} AS INT)") + 1
     index_len = F.col("size") - F.expr(f"CAST((2 * {num} * size + {num} + {den} - 1) DIV ({num} + {den}) AS INT)") + 1
-    probe = ranked.where(F.col("pos") <= probe_len).select("set", "size", "token", "pos")
+    probe = ranked.where(F.col("pos") <= probe_len).select("set", "size", "tid", "pos")
     index = probe.where(F.col("pos") <= index_len)
     a, b = index.alias("a"), probe.alias("b")
     a_first = (F.col("a.size") < F.col("b.size")) | (
@@ -66,7 +79,7 @@ def candidate_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     # tokens can be shared; the pair's first shared token must leave room for the needed overlap.
     reachable = 1 + F.least(F.col("a.size") - F.col("a.pos"), F.col("b.size") - F.col("b.pos"))
     room_ok = (num + den) * reachable >= num * (F.col("a.size") + F.col("b.size"))
-    matches = a.join(b, (F.col("a.token") == F.col("b.token")) & a_first).where(sizes_ok & room_ok)
+    matches = a.join(b, (F.col("a.tid") == F.col("b.tid")) & a_first).where(sizes_ok & room_ok)
     return matches.select(
         F.least("a.set", "b.set").alias("set_a"), F.greatest("a.set", "b.set").alias("set_b")
     ).distinct()
@@ -79,10 +92,14 @@ def _by_set_rare_first():
 
 
 def similar_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
-    """Verified pairs: ``den * |A n B| >= num * |A u B|``, exactly."""
-    cand = candidate_pairs(sets, num, den)
-    sa = sets.select(F.col("set").alias("set_a"), F.col("tokens").alias("ta"), F.col("size").alias("na"))
-    sb = sets.select(F.col("set").alias("set_b"), F.col("tokens").alias("tb"), F.col("size").alias("nb"))
+    """Verified pairs: ``den * |A n B| >= num * |A u B|``, exactly, over integer token ids."""
+    exploded, vocab = _token_ids(sets)
+    cand = candidate_pairs(sets, num, den, exploded, vocab)
+    id_sets = exploded.join(vocab.select("token", "tid"), "token").groupBy("set").agg(
+        F.array_sort(F.collect_list("tid")).alias("tids"), F.count(F.lit(1)).alias("n")
+    )
+    sa = id_sets.select(F.col("set").alias("set_a"), F.col("tids").alias("ta"), F.col("n").alias("na"))
+    sb = id_sets.select(F.col("set").alias("set_b"), F.col("tids").alias("tb"), F.col("n").alias("nb"))
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.col("na") + F.col("nb") - inter
     return cand.join(sa, "set_a").join(sb, "set_b").where(den * inter >= num * union).select("set_a", "set_b")

@@ -278,16 +278,19 @@ def review_near_duplicate_groups(
         "id_review", F.array_distinct(F.filter(tokenize("review_str"), lambda t: t != "")).alias("tokens")
     )
     sets, links = distinct_sets(token_sets, "id_review", "tokens", min_tokens)
-    sets = cut_lineage(sets)
     pairs = cut_lineage(similar_pairs(sets, num, den))
     # Only a set shared by two ids, or one in a similar pair, can join ids; other sets are dead ends.
     shared = links.groupBy("set").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("set")
     paired = pairs.select(F.col("set_a").alias("set")).unionByName(pairs.select(F.col("set_b").alias("set")))
     useful = links.join(shared.unionByName(paired).distinct(), "set", "left_semi")
     edges = useful.select(
-        F.concat(F.lit("i:"), F.col("member").cast("string")).alias("src"), F.concat(F.lit("s:"), "set").alias("dst")
+        F.concat(F.lit("i:"), F.col("member").cast("string")).alias("src"),
+        F.concat(F.lit("s:"), F.col("set").cast("string")).alias("dst"),
     ).unionByName(
-        pairs.select(F.concat(F.lit("s:"), "set_a").alias("src"), F.concat(F.lit("s:"), "set_b").alias("dst"))
+        pairs.select(
+            F.concat(F.lit("s:"), F.col("set_a").cast("string")).alias("src"),
+            F.concat(F.lit("s:"), F.col("set_b").cast("string")).alias("dst"),
+        )
     )
     labels = connected_components(edges)
     ids = labels.where(F.col("node").startswith("i:")).select(
