@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def extract_loans_file(spark: SparkSession, csv_path: str, output_path: str) ->
     """
     rows = read_csv(spark, csv_path).select(*EXTRACT_COLUMNS)
     n = write_parquet_counted(rows, output_path, "loan_rows")
+    logging.getLogger(__name__).info("Total number of records: %d", n)
     return spark.read.parquet(output_path).select(*EXTRACT_COLUMNS), n
 
 

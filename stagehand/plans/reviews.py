@@ -7,6 +7,7 @@ and returns a DataFrame; jobs that also write files take the output folder as a
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from stagehand.sources.files import read_csv, read_table, write_csv
 from stagehand.workspace import run_folder
 
 REVIEW_COLUMNS = ["cid", "review_str", "id_review"]
+_log = logging.getLogger(__name__)
 
 
 def _reviews(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -324,6 +326,11 @@ def train_review_sentiment(spark: SparkSession, source_dir: str, model_path: str
     scored = score_out_of_fold(review_documents(reviews), labels, "id_review", folds)
     model_path = model_path or f"{run_folder(spark, 'review_sentiment_model')}/model"
     scored.model.write().overwrite().save(model_path)
+    report = spark.createDataFrame(
+        [(scored.accuracy, scored.n_labelled, folds)], "out_of_fold_accuracy double, labelled_ids bigint, folds int"
+    )
+    report.coalesce(1).write.mode("overwrite").json(f"{model_path}_report")
+    _log.info("sentiment model at %s: out-of-fold accuracy %s over %d labelled ids", model_path, scored.accuracy, scored.n_labelled)
     prior = labels.agg(F.avg(F.col("label").cast("double")).alias("prior")).first()["prior"] or 0.0
     all_ids = reviews.select("id_review").distinct()
     result = all_ids.join(scored.scores, "id_review", "left").select(

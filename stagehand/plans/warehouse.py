@@ -11,6 +11,7 @@ The ``*_file`` functions take the input file and the table name; the other funct
 
 from __future__ import annotations
 
+import logging
 import os
 import time
 from dataclasses import dataclass
@@ -131,6 +132,7 @@ def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool =
         [("raw", n_raw, len(BUSINESS)), ("clean", n_clean, len(BUSINESS))], "stage string, n_rows bigint, n_columns int"
     )
     profile = column_counts(rows, {c: {"n_missing": is_missing(F.col(c))} for c in BUSINESS})
+    logging.getLogger(__name__).info("purchases cleaned: raw %d rows, clean %d rows, 8 columns", n_raw, n_clean)
     return CleanedPurchases(rows, profile, shapes, output_path)
 
 
