@@ -17,8 +17,8 @@ from stagehand.streaming.arrival import append_flagged_files, ingest_typed_files
 from stagehand.streaming.daily_totals import current_daily_totals, run_daily_totals
 
 REVIEW_LANDING_SCHEMA = "cid string, review_str string, id_review string"
-PURCHASE_LANDING_SCHEMA = ", ".join(f"`{c}` string" for c in BUSINESS) + ", landed_at timestamp_ntz, source_file string"
-CHART_LANDING_SCHEMA = ", ".join(f"`{c}` string" for c in CHART_RAW_COLUMNS) + ", landed_at timestamp_ntz, source_file string"
+PURCHASE_LANDING_SCHEMA = ", ".join(f"`{c}` string" for c in BUSINESS) + ", landed_at string, source_file string"
+CHART_LANDING_SCHEMA = ", ".join(f"`{c}` string" for c in CHART_RAW_COLUMNS) + ", landed_at string, source_file string"
 FLAGGED_SCHEMA = "cid string, is_positive int, review_id string, insert_date timestamp"
 
 

@@ -72,15 +72,21 @@ def run_all_or_nothing(action):
         raise
 
 
-def wait_for_path(spark: SparkSession, path: str, timeout_s: float = 0.0, poll_s: float = 5.0) -> bool:
-    """Wait until ``path`` exists (any Hadoop file system); returns whether it does."""
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists: local paths directly, other file systems through Hadoop's API."""
+    text = os.fspath(path)
+    if "://" not in text or text.startswith("file:"):
+        return os.path.exists(text.removeprefix("file://").removeprefix("file:"))
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(os.fspath(path))
-    fs = hpath.getFileSystem(conf)
+    hpath = jvm.org.apache.hadoop.fs.Path(text)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def wait_for_path(spark: SparkSession, path: str, timeout_s: float = 0.0, poll_s: float = 5.0) -> bool:
+    """Wait until ``path`` exists, polling every ``poll_s`` seconds; returns whether it does."""
     deadline = time.monotonic() + timeout_s
     while True:
-        if fs.exists(hpath):
+        if _path_exists(spark, path):
             return True
         if time.monotonic() >= deadline:
             return False

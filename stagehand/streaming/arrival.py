@@ -20,14 +20,21 @@ from stagehand.operators.typing import TableSpec, flag_valid
 from stagehand.sources.files import RFC4180_READ, RFC4180_WRITE, read_csv
 
 BATCH_COLUMN = "batch_id"
+# Holds the raw text of a record whose field count does not match the schema; NULL otherwise.
+CORRUPT_COLUMN = "_corrupt_record"
 
 
 def landed_csv_stream(
     spark: SparkSession, landing_dir: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of header CSV files under ``landing_dir`` (``key=value`` sub-folders become columns)."""
+    """A stream of header CSV files under ``landing_dir`` (``key=value`` sub-folders become columns).
+
+    Records are parsed permissively so one ragged file cannot stop the stream; such records keep
+    their raw text in ``_corrupt_record``, which the ingest treats as a failing value.
+    """
     opts = {k: v for k, v in RFC4180_READ.items() if k != "mode"}
-    reader = spark.readStream.schema(schema).options(**opts)
+    opts["columnNameOfCorruptRecord"] = CORRUPT_COLUMN
+    reader = spark.readStream.schema(f"{schema}, {CORRUPT_COLUMN} string").options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(landing_dir)
@@ -88,9 +95,11 @@ def split_whole_files(batch: DataFrame, spec: TableSpec, raw_names: list[str], f
     Validity is aggregated per file (one row per file in the batch) and joined back by file name, so a
     file is accepted or rejected whole.
     """
-    flagged = flag_valid(batch, spec, raw_names, "__ok")
+    flagged = flag_valid(batch, spec, raw_names, "__ok").withColumn(
+        "__ok", F.col("__ok") & F.col(CORRUPT_COLUMN).isNull()
+    )
     per_file = flagged.groupBy(file_column).agg(F.bool_and("__ok").alias("__file_ok"))
-    accepted = flagged.join(per_file.where("__file_ok"), file_column, "left_semi").drop("__ok")
+    accepted = flagged.join(per_file.where("__file_ok"), file_column, "left_semi").drop("__ok", CORRUPT_COLUMN)
     rejected = per_file.where(~F.col("__file_ok")).select(file_column)
     return accepted, rejected
 

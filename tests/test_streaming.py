@@ -32,6 +32,14 @@ def test_ingest_whole_files_once_across_restarts(spark, scratch):
     assert [r.source_file for r in arrivals.rejected_files(spark, rej).collect()] == ["f4.csv"]
     rerun = arrivals.ingest_purchases_on_arrival_files(spark, landing, out, rej, ck)
     assert rerun.count() == 4
+    ragged = os.path.join(landing, "source_file=f5.csv")
+    os.makedirs(ragged)
+    with open(os.path.join(ragged, "part-0.csv"), "w") as f:
+        f.write("invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country,landed_at\n")
+        f.write("6,S1,desc,1,1/2/2023 9:00,2.50,17850,UK,2023-01-03 00:00:00\n7,S1,desc,1\n")
+    last = arrivals.ingest_purchases_on_arrival_files(spark, landing, out, rej, ck)
+    assert last.count() == 4
+    assert sorted(r.source_file for r in arrivals.rejected_files(spark, rej).collect()) == ["f4.csv", "f5.csv"]
 
 
 def test_daily_totals_count_each_line_once_in_any_order(spark, scratch):
