@@ -100,7 +100,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     """Replace ``path`` with header CSV parts that read back exactly with :func:`read_csv`."""
     opts = dict(RFC4180_WRITE)
     opts.update({k: str(v) for k, v in options.items()})
-    out = df.coalesce(1) if single_file else df
+    # repartition, not coalesce: the work before the write stays parallel, only the write is one task.
+    out = df.repartition(1) if single_file else df
     out.write.mode(mode).options(**opts).csv(os.fspath(path))
 
 
