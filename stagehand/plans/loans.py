@@ -23,11 +23,11 @@ DENIED = "Application denied by financial institution"
 def extract_loans_file(spark: SparkSession, csv_path: str, output_path: str) -> tuple[DataFrame, int]:
     """Keep six register columns of a header CSV (all text), replace ``output_path`` with Parquet.
 
-    Returns the written rows read back and the number of input rows, counted during the same write
-    (the projection keeps one row per input record, so the observed count is the input count).
+    Returns the written rows read back and the number of input rows: the projection keeps one row
+    per input record, so the count of written rows (read from the Parquet footers) is the input count.
     """
     rows = read_csv(spark, csv_path).select(*EXTRACT_COLUMNS)
-    n = write_parquet_counted(rows, output_path, "loan_rows")
+    n = write_parquet_counted(rows, output_path)
     logging.getLogger(__name__).info("Total number of records: %d", n)
     return spark.read.parquet(output_path).select(*EXTRACT_COLUMNS), n
 

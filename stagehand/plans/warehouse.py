@@ -17,7 +17,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.dates import format_minute, parse_us_minute
@@ -120,20 +120,18 @@ def clean_purchase_rows(raw: DataFrame) -> DataFrame:
 def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool = True) -> CleanedPurchases:
     """Clean purchase rows, replace ``output_path`` with header CSV, and profile the result.
 
-    Row counts of the raw and cleaned data are observed during the single write pass. The missing-value
-    profile is computed from the written file, as a reader of that file would see it.
+    The raw row count comes from the Parquet footers of the input when it is a plain scan; the cleaned
+    count and the missing-value profile come from the written file, as a reader of that file sees it.
     ``single_file`` produces one CSV file; the work before it stays parallel and only the final write
     is one task, so very large outputs should pass ``single_file=False``.
     """
     spark = raw.sparkSession
-    raw_obs, clean_obs = Observation("raw_rows"), Observation("clean_rows")
-    observed_raw = raw.select(*BUSINESS).observe(raw_obs, F.count(F.lit(1)).alias("n"))
-    cleaned = clean_purchase_rows(observed_raw).observe(clean_obs, F.count(F.lit(1)).alias("n"))
+    cleaned = clean_purchase_rows(raw.select(*BUSINESS))
     if single_file:
         cleaned = cleaned.repartition(1)
     run_all_or_nothing(lambda: write_csv(cleaned, output_path))
     rows = read_csv(spark, output_path, schema=CLEAN_SCHEMA)
-    n_raw, n_clean = int(raw_obs.get["n"]), int(clean_obs.get["n"])
+    n_raw, n_clean = raw.count(), rows.count()
     shapes = spark.createDataFrame(
         [("raw", n_raw, len(BUSINESS)), ("clean", n_clean, len(BUSINESS))], "stage string, n_rows bigint, n_columns int"
     )

@@ -113,11 +113,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(os.fspath(path))
 
 
-def write_parquet_counted(df: DataFrame, path: str, name: str = "rows") -> int:
-    """Write Parquet and count the rows in the same pass, via an observed metric."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
-    obs = Observation(name)
-    write_parquet(df.observe(obs, F.count(F.lit(1)).alias("n")), path)
-    return int(obs.get["n"])
+def write_parquet_counted(df: DataFrame, path: str) -> int:
+    """Replace ``path`` with Parquet and return the number of rows written.
+
+    The count is read back from the written files' footers, so the input is scanned only once.
+    """
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(os.fspath(path)).count()
