@@ -44,7 +44,7 @@ def text_pipeline(num_features: int = 1 << 16, reg: float = 0.1, max_iter: int =
     return Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="features", numFeatures=num_features, binary=True),
-            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
+            LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter, tol=1e-4),
         ]
     )
 
