@@ -9,9 +9,8 @@ too few tokens after it to reach the needed overlap. Every candidate is then ver
 all-pairs comparison. Identical sets are collapsed to one node first, so a text repeated across a
 huge share of the rows never produces pairs.
 
-Groups are connected components, computed by min-label propagation with pointer jumping; each
-round is a few joins and aggregations keyed by node, and the labels are checkpointed to the shared
-folder between rounds so the lineage stays short and a lost executor only recomputes one round.
+Groups are connected components, found by alternating star steps whose number grows with the logarithm of
+the graph's size.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.workspace import cut_lineage
+from stagehand.workspace import cut_lineage, run_folder
 
 
 def set_key(tokens) -> F.Column:
@@ -105,33 +104,37 @@ def similar_pairs(sets: DataFrame, num: int, den: int) -> DataFrame:
     return cand.join(sa, "set_a").join(sb, "set_b").where(den * inter >= num * union).select("set_a", "set_b")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
-    ``edges`` has string columns ``src`` and ``dst`` (undirected). Each round every node takes the
-    smallest label among itself and its neighbours, then jumps to its label's label; the loop stops
-    when a round changes nothing. Only a count of changed labels reaches the driver.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type (undirected). Two steps alternate until
+    nothing changes: every node links its larger neighbours to the smallest node next to it, then every node
+    links its smaller neighbours and itself to the smallest of them. Links shrink to stars in a number of rounds that
+    grows with the logarithm of the graph's size, whatever its shape. Each round is written to the shared
+    folder and read back, so plans stay short; only a count and a checksum reach the driver.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = cut_lineage(both.distinct())
-    labels = cut_lineage(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "dst_label"), "dst")
-            .groupBy("src")
-            .agg(F.min("dst_label").alias("nmin"))
-            .withColumnRenamed("src", "node")
-        )
-        stepped = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nmin", "label")).alias("label")
-        )
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("parent_label", "label")).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    pair = lambda a, b: [F.greatest(a, b).alias("high"), F.least(a, b).alias("low")]
+    links = _written(edges.where("src != dst").select(*pair("src", "dst")).distinct())
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
+        least = both.groupBy("node").agg(F.min("other").alias("least"))
+        larger = both.where("other > node").join(least, "node")
+        links = larger.select(F.col("other").alias("high"), F.least("node", "least").alias("low")).distinct()
+        links = _written(links)
+        least = links.groupBy("high").agg(F.min("low").alias("least"))
+        moved = links.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        links = _written(moved.union(least).distinct())
+    return nodes.join(links, nodes["node"] == links["high"], "left").select("node", F.coalesce("low", "node").alias("label"))
+
+
+def _written(links: DataFrame) -> DataFrame:
+    path = f"{run_folder(links.sparkSession, 'components')}/links"
+    links.write.parquet(path)
+    return links.sparkSession.read.schema(links.schema).parquet(path)
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
