@@ -29,7 +29,7 @@ SAMPLE_TEXTS = 5_000
 RANK = 128
 # Words in a block; a window is five blocks and starts at every block.
 STEP, BLOCKS = 16, 5
-COMMON = 0.05
+COMMON = 0.02
 COSINE = 0.4
 LEAST_TELLING = 4
 LEAST_WORDS = 8
@@ -163,6 +163,10 @@ def _candidates(words: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
 def _overlap(words: np.ndarray, start: int, item: np.ndarray) -> float:
     """The share of the item's words found in order around a window, or 0 if that is too little."""
     around = words[max(0, start - len(item)) : start + STEP * BLOCKS + len(item)]
+    # Few words in common rule out a long subsequence without looking at their order.
+    own = set(item.tolist())
+    if len(own.intersection(around.tolist())) < SHORT * len(item) - (len(item) - len(own)):
+        return 0.0
     share = common_length(item, around) / len(item)
     if share >= LONG:
         return share
