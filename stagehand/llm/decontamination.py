@@ -110,7 +110,7 @@ def build_index(items: pd.DataFrame, docs: DataFrame) -> Index | None:
     n = passages.count()
     present = lambda rows, terms, _: np.bincount(np.unique(rows * len(vocabulary) + terms) % len(vocabulary), minlength=len(vocabulary))[:, None]
     seen = _summed(passages, (len(vocabulary), 1), present)[:, 0]
-    telling = np.flatnonzero(seen <= max(1, COMMON * n))
+    telling = np.flatnonzero(seen <= max(20, COMMON * n))
     weights = np.zeros(len(vocabulary))
     weights[telling] = np.log((n + len(ids) + 1) / (seen[telling] + 1))
 
