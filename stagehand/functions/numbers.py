@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE = r"^[+-]?\d+$"
-DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+WHOLE = r"^[+-]?\d+\z"
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # Exact-sum type for money: a quantity times a price with up to four decimals.
 MONEY = "decimal(38,4)"
 PRICE = "decimal(28,8)"
@@ -52,7 +52,7 @@ def integer_digits(text) -> Column:
 
 def normalize_customer_id(text) -> Column:
     """Customer number as bigint: trim, drop one trailing ``.0``, require a whole number."""
-    t = F.regexp_replace(F.trim(_col(text)), r"\.0$", "")
+    t = F.regexp_replace(F.trim(_col(text)), r"\.0\z", "")
     return whole_number(t, "bigint")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stagehand.functions.dates import format_minute, format_month, parse_us_minute
 from stagehand.functions.missing import NA_TOKENS, is_missing
-from stagehand.functions.numbers import money, normalize_customer_id, whole_number
+from stagehand.functions.numbers import DECIMAL, WHOLE, money, normalize_customer_id, whole_number
 from stagehand.operators.clean import drop_incomplete, normalize_name, null_tokens, require_non_empty
 from stagehand.operators.profile import column_counts, null_profile, preview, with_row_number
 from stagehand.operators.purchases import (
@@ -159,7 +159,7 @@ def late_purchase_rows(spark: SparkSession, source_dir: str, max_delay_days: int
         df.select("invoice_no", "stock_code", "source_file", ts.alias("invoice_ts"), "landed_at")
         .where(F.col("invoice_ts").isNotNull())
         .where(F.col("landed_at") > F.col("invoice_ts") + F.make_dt_interval(F.lit(max_delay_days)))
-        .withColumn("delay_days", F.expr("timestampdiff(DAY, invoice_ts, landed_at)").cast("int"))
+        .withColumn("delay_days", F.expr("EXTRACT(DAY FROM landed_at - invoice_ts)").cast("int"))
     )
 
 
@@ -181,7 +181,7 @@ def top_stock_codes(spark: SparkSession, source_dir: str, n: int = 10) -> DataFr
     The ranking is a top-``n`` (per-task limit, then a merge of ``n`` rows per task), not a global sort.
     """
     raw = _purchases(spark, source_dir, BUSINESS)
-    sold = raw.where(~is_cancellation() & F.col("quantity").rlike(r"^[+-]?\d+$"))
+    sold = raw.where(~is_cancellation() & F.col("quantity").rlike(WHOLE))
     totals = distinct_lines(sold).groupBy("stock_code").agg(
         F.sum(whole_number("quantity")).cast("bigint").alias("total_quantity")
     )
@@ -234,7 +234,7 @@ def approx_unit_price_quantiles(
     spark: SparkSession, source_dir: str, quantiles=(0.5, 0.9, 0.99), accuracy: int = 10000
 ) -> DataFrame:
     """Median, 90th and 99th percentile of unit price from a mergeable quantile summary."""
-    price = F.when(F.col("unit_price").rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), F.col("unit_price").cast("double"))
+    price = F.when(F.col("unit_price").rlike(DECIMAL), F.col("unit_price").cast("double"))
     agg = _purchases(spark, source_dir, ["unit_price"]).select(price.alias("p")).where(F.col("p").isNotNull()).agg(
         F.percentile_approx("p", list(quantiles), accuracy).alias("v"), F.count(F.lit(1)).alias("n_values")
     )

@@ -137,7 +137,7 @@ def dedupe_reviews(spark: SparkSession, source_dir: str, output_dir: str | None
     )
     classified.write.mode("overwrite").partitionBy("status").parquet(output_dir)
     return (
-        spark.read.parquet(output_dir)
+        spark.read.schema("cid bigint, review_str string, id_review bigint, status string").parquet(output_dir)
         .where(F.col("status") == "kept")
         .select(F.col("cid").cast("bigint"), "review_str", F.col("id_review").cast("bigint"))
     )
@@ -249,13 +249,9 @@ def classify_reviews_typed_file(spark: SparkSession, input_path: str, output_pat
 
 
 def scan_reviews_infer_file(spark: SparkSession, input_path: str) -> DataFrame:
-    """Read a review CSV with inferred types; ids widened to 64-bit integers, text kept as written."""
-    df = read_csv(spark, input_path, infer_types=True)
-    return df.select(
-        F.col("cid").cast("bigint").alias("cid"),
-        F.col("review_str").cast("string").alias("review_str"),
-        F.col("id_review").cast("bigint").alias("id_review"),
-    )
+    """Read a review CSV; ids that are numbers become 64-bit integers, text is kept as written."""
+    number = lambda name: F.col(name).cast("decimal(38,4)").cast("bigint").alias(name)
+    return read_csv(spark, input_path).select(number("cid"), "review_str", number("id_review"))
 
 
 # --- near duplicates ----------------------------------------------------------------------------

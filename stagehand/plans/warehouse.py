@@ -73,12 +73,8 @@ def run_all_or_nothing(action):
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists: local paths directly, other file systems through Hadoop's API."""
-    text = os.fspath(path)
-    if "://" not in text or text.startswith("file:"):
-        return os.path.exists(text.removeprefix("file://").removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(text)
+    """Whether ``path`` exists on the file system that Spark reads it from."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
@@ -141,12 +137,9 @@ def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool =
 
 
 def clean_purchases(spark: SparkSession, source_dir: str, output_path: str | None = None) -> DataFrame:
-    """Cleaned purchase rows as written to CSV; empty when the cleaning was rejected and wrote nothing."""
+    """Cleaned purchase rows as written to CSV. Raises :class:`DataRejected` on a bad value."""
     output_path = output_path or f"{run_folder(spark, 'clean_purchases')}/cleaned_user_purchase"
-    try:
-        return clean_purchases_to_csv(read_table(spark, source_dir, "user_purchase", BUSINESS), output_path).rows
-    except DataRejected:
-        return spark.createDataFrame([], CLEAN_SCHEMA)
+    return clean_purchases_to_csv(read_table(spark, source_dir, "user_purchase", BUSINESS), output_path).rows
 
 
 # --- loads ----------------------------------------------------------------------------------------
@@ -195,20 +188,14 @@ def load_known_customers_rows(spark: SparkSession, raw: DataFrame, table: str) -
     return run_all_or_nothing(lambda: append_rows(typed, table))
 
 
-def _table_or_empty(spark: SparkSession, table: str, spec: TableSpec) -> DataFrame:
-    if table_exists(spark, table):
-        return spark.table(table)
-    return spark.createDataFrame([], spec.schema_string())
-
-
 def load_known_customers(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
-    """The purchase table after appending the rows that name a customer; unchanged if a value is rejected."""
+    """The purchase table after appending the rows that name a customer.
+
+    Raises :class:`DataRejected` on a bad value; the table then stays as it was.
+    """
     table = table or f"{unique_name('purchases')}.user_purchase"
-    try:
-        load_known_customers_rows(spark, read_table(spark, source_dir, "user_purchase", BUSINESS), table)
-    except DataRejected:
-        pass
-    return _table_or_empty(spark, table, PURCHASE_KNOWN_CUSTOMERS)
+    load_known_customers_rows(spark, read_table(spark, source_dir, "user_purchase", BUSINESS), table)
+    return spark.table(table)
 
 
 def clean_and_refresh_purchases(
@@ -216,16 +203,13 @@ def clean_and_refresh_purchases(
 ) -> DataFrame:
     """Clean the raw purchases to CSV and refresh the live table straight from that file.
 
-    If the cleaning or the load is rejected the table keeps its previous rows.
+    If the cleaning or the load is rejected, the table keeps its previous rows and :class:`DataRejected` is raised.
     """
     table = table or f"{unique_name('purchases')}.user_purchase"
     clean_path = clean_path or f"{run_folder(spark, 'clean_and_refresh')}/cleaned_user_purchase"
     create_table(spark, table, PURCHASE_LIVE)
-    try:
-        clean_purchases_to_csv(read_table(spark, source_dir, "user_purchase", BUSINESS), clean_path)
-        refresh_purchases_file(spark, clean_path, table)
-    except DataRejected:
-        pass
+    clean_purchases_to_csv(read_table(spark, source_dir, "user_purchase", BUSINESS), clean_path)
+    refresh_purchases_file(spark, clean_path, table)
     return spark.table(table)
 
 

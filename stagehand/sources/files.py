@@ -78,14 +78,12 @@ def read_csv(
 def read_csv_positional(spark: SparkSession, path: str, names: list[str], empty_as_null: bool = False) -> DataFrame:
     """Bind fields by position to ``names``, skipping the header whatever it says.
 
-    Every column is text. A record with another field count fails the read. The session setting
-    ``spark.sql.csv.parser.columnPruning.enabled`` is turned off (it is read when the scan runs, so it
-    stays off for the session) so that even a count parses every field and sees a ragged record.
+    Every column is text. A record with another field count fails the read. The reader
+    prunes no columns, so that even a count parses every field and sees a ragged record.
     ``empty_as_null`` keeps an unquoted empty field as NULL; otherwise empty fields give ``''``.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     schema = ", ".join(f"`{n}` string" for n in names)
-    opts = dict(RFC4180_READ, enforceSchema="true")
+    opts = dict(RFC4180_READ, enforceSchema="true", columnPruning="false")
     if not empty_as_null:
         opts["emptyValue"] = ""
     df = spark.read.options(**opts).schema(schema).csv(os.fspath(path))

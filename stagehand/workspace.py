@@ -37,7 +37,7 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", job)
     path = f"{shared_root(spark)}/stagehand/{safe}/{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if "://" not in path and (spark.sparkContext.master or "").startswith("local"):
         os.makedirs(path, exist_ok=True)
     return path
 

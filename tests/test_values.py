@@ -55,3 +55,12 @@ def test_missing_tokens_exact(spark):
     assert [r.m for r in rows] == [True] * 19 + [False, False, False, False, True, False]
     assert [r.n for r in rows][19:] == [" NA", "Null", "-", " ", None, "ok"]
     assert len(NA_TOKENS) == 19
+
+
+def test_a_trailing_line_break_is_not_part_of_a_value(spark):
+    from stagehand.functions.dates import parse_us_minute
+    from stagehand.functions.numbers import DECIMAL, WHOLE
+
+    row = spark.createDataFrame([("3/12/2023 2:30\n", "5\n")], "d string, n string")
+    got = row.select(parse_us_minute("d"), row["n"].rlike(WHOLE), row["n"].rlike(DECIMAL)).first()
+    assert tuple(got) == (None, False, False)
