@@ -21,9 +21,11 @@ _SYMBOLS = ".,;:!?*#$%&|<>()[]{}\"-_=+/\\~^@"
 
 
 def _atoms(piece: str) -> list[str]:
-    """Parts of ``piece`` that the tokenizer always keeps apart: lines, and symbols after a letter."""
+    """Parts of ``piece``, after a space, that the tokenizer always keeps apart: lines, and symbols after a letter."""
+    if piece.isalpha():
+        return [f" {piece}"]
     atoms: list[str] = []
-    for part in _LINE_BREAK.split(piece):
+    for part in _LINE_BREAK.split(f" {piece}") if "\n" in piece else [f" {piece}"]:
         if atoms:
             atoms.append("\n")
         stem = part.rstrip(_SYMBOLS)
@@ -46,8 +48,8 @@ class PieceEncoder:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        regular = {p: _atoms(f" {p}") for p in pieces if p and not p[0].isspace() and not p[-1].isspace()}
-        new = list({a for atoms in regular.values() for a in atoms} - self._known.keys())
+        regular = {p: _atoms(p) for p in pieces if p and not p[0].isspace() and not p[-1].isspace()}
+        new = list({a for atoms in regular.values() for a in atoms}.difference(self._known))
         self._known.update(zip(new, self._encode(new), strict=True))
         for piece in pieces:
             atoms = regular.get(piece)
@@ -59,10 +61,8 @@ class PieceEncoder:
             self._known.clear()
             self._after_space.clear()
         split = [t.split(" ") for t in texts]
-        seen: set[str] = set()
-        for pieces in split:
-            seen.update(pieces[1:])
-        self._learn(seen - self._after_space.keys())
+        # difference() looks each piece up; the minus sign would walk through all that is remembered.
+        self._learn(set().union(*(pieces[1:] for pieces in split)).difference(self._after_space))
         first = self._encode([p[0] for p in split])
         out = []
         for text, pieces, head in zip(texts, split, first, strict=True):
