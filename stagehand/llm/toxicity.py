@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from stagehand.llm.store import stored
 
 SIZES = (3, 4, 5, 6)
-SAMPLE_TEXTS = 20_000
+SAMPLE_TEXTS = 10_000
 FEATURES = 4_000
 _BITS = 20
 _BATCH_CHARS = 4_000_000
@@ -98,21 +98,24 @@ def _gram_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInPandas(count, "gram long, clean long, toxic long").groupBy("gram").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
-def _fit(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights of a ridge logistic regression on sparse 0/1 features times ``scale``, by accelerated descent."""
+def _fit(held: list[bytes], labels: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, float]:
+    """Weights of a ridge logistic regression by accelerated descent; ``held`` has a bit for each n-gram of a text."""
+    features = np.empty((len(held), len(scale)), np.float32)
+    for row, bits in zip(features, held, strict=True):
+        np.multiply(np.unpackbits(np.frombuffer(bits, np.uint8), count=len(scale)), scale, out=row, casting="same_kind")
     share = np.clip(labels.mean(), 1e-3, 1 - 1e-3)
-    weights, bias = np.zeros(len(scale)), float(np.log(share / (1 - share)))
-    ahead, ahead_bias, values = weights, bias, scale[columns]
-    most = np.bincount(rows, values**2, len(labels)).max(initial=0) + 1
-    step = 4 / most
+    weights, bias = np.zeros(len(scale), np.float32), float(np.log(share / (1 - share)))
+    ahead, ahead_bias = weights, bias
+    step = np.float32(40 / (np.einsum("ij,ij->i", features, features).max(initial=0) + 1))
     for k in range(400):
-        p = 1 / (1 + np.exp(-(np.bincount(rows, ahead[columns] * values, len(labels)) + ahead_bias)))
-        error = (p - labels) / len(labels)
-        slope = np.bincount(columns, error[rows] * values, len(scale)) + 1e-5 * ahead
-        new, new_bias = ahead - step * slope * 10, ahead_bias - step * error.sum() * 10
-        ahead, ahead_bias = new + k / (k + 3) * (new - weights), new_bias + k / (k + 3) * (new_bias - bias)
+        p = 1 / (1 + np.exp(-np.clip(features @ ahead + np.float32(ahead_bias), -50, 50)))
+        error = ((p - labels) / len(labels)).astype(np.float32)
+        new = ahead - step * (error @ features + np.float32(1e-5) * ahead)
+        new_bias = ahead_bias - float(step * error.sum())
+        onward = k / (k + 3)
+        ahead, ahead_bias = new + np.float32(onward) * (new - weights), new_bias + onward * (new_bias - bias)
         weights, bias = new, new_bias
-    return weights, bias
+    return weights.astype(float), bias
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Toxicity:
@@ -143,13 +146,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS)
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows, columns = _present(batch["text"].tolist(), grams)
-            cuts = np.searchsorted(rows, np.arange(1, len(batch)))
-            yield pd.DataFrame({"label": batch["label"], "columns": [c.tolist() for c in np.split(columns, cuts)]})
+            held = np.zeros((len(batch), len(grams)), bool)
+            held[rows, columns] = True
+            yield pd.DataFrame({"label": batch["label"], "held": [bits.tobytes() for bits in np.packbits(held, axis=1)]})
 
-    made = sample.mapInPandas(features, "label int, columns array<int>").toPandas()
-    columns = np.concatenate([np.asarray(c, np.int64) for c in made["columns"]])
-    rows = np.repeat(np.arange(len(made)), made["columns"].str.len().to_numpy().astype(int))
-    weights, bias = _fit(rows, columns, made["label"].to_numpy(), scale)
+    made = sample.mapInPandas(features, "label int, held binary").toPandas()
+    weights, bias = _fit(made["held"].tolist(), made["label"].to_numpy(), scale.astype(np.float32))
     return Toxicity(grams, weights * scale, bias)
 
 
