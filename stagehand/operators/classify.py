@@ -54,11 +54,16 @@ class Scored:
     scores: DataFrame  # id, p_positive, predicted
     accuracy: float | None  # out-of-fold accuracy over labelled rows with text
     n_labelled: int
-    model: PipelineModel
+    model: PipelineModel | None  # None without rows of both labels
 
 
-def _p1(df: DataFrame) -> F.Column:
-    return vector_to_array(F.col("probability")).getItem(1)
+def _fit_and_score(train: DataFrame, by_label: dict[float, int], held: DataFrame) -> tuple[DataFrame, PipelineModel | None]:
+    """``held`` with ``p_positive``. If ``train`` lacks a label, that is its share of label 1, or 0.5 without rows."""
+    if len(by_label) < 2:
+        share = by_label.get(1.0, 0) / sum(by_label.values()) if by_label else 0.5
+        return held.withColumn("p_positive", F.lit(float(share))), None
+    model = text_pipeline().fit(train)
+    return model.transform(held).withColumn("p_positive", vector_to_array(F.col("probability")).getItem(1)), model
 
 
 def score_out_of_fold(docs: DataFrame, labels: DataFrame, id_col: str, folds: int = 5) -> Scored:
@@ -69,23 +74,27 @@ def score_out_of_fold(docs: DataFrame, labels: DataFrame, id_col: str, folds: in
     fold = F.pmod(F.xxhash64(F.col(id_col)), F.lit(folds))
     labelled = docs.join(labels, id_col).withColumn("fold", fold).withColumn("label", F.col("label").cast("double"))
     labelled = labelled.persist()
-    n_labelled = labelled.count()
+    counts = labelled.groupBy("fold", "label").count().collect()
     parts = []
+
+    def by_label(left_out: int | None) -> dict[float, int]:
+        totals: dict[float, int] = {}
+        for row in counts:
+            if row["fold"] != left_out:
+                totals[row["label"]] = totals.get(row["label"], 0) + row["count"]
+        return totals
+
     for k in range(folds):
-        train = labelled.where(F.col("fold") != k)
-        model = text_pipeline().fit(train)
-        held = model.transform(labelled.where(F.col("fold") == k))
-        parts.append(held.select(id_col, _p1(held).alias("p_positive"), "label"))
+        held, _ = _fit_and_score(labelled.where(F.col("fold") != k), by_label(k), labelled.where(F.col("fold") == k))
+        parts.append(held.select(id_col, "p_positive", "label"))
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
-    full = text_pipeline().fit(labelled)
-    unlabelled = docs.join(labels, id_col, "left_anti")
-    rest = full.transform(unlabelled)
-    rest = rest.select(id_col, _p1(rest).alias("p_positive"), F.lit(None).cast("double").alias("label"))
+    rest, full = _fit_and_score(labelled, by_label(None), docs.join(labels, id_col, "left_anti"))
+    rest = rest.select(id_col, "p_positive", F.lit(None).cast("double").alias("label"))
     scored = oof.unionByName(rest).withColumn("predicted", (F.col("p_positive") >= 0.5).cast("int"))
     acc_row = scored.where(F.col("label").isNotNull()).agg(
         F.avg((F.col("predicted") == F.col("label").cast("int")).cast("double")).alias("acc")
     ).first()
     labelled.unpersist()
-    return Scored(scored.select(id_col, "p_positive", "predicted"), acc_row["acc"], n_labelled, full)
+    return Scored(scored.select(id_col, "p_positive", "predicted"), acc_row["acc"], sum(row["count"] for row in counts), full)

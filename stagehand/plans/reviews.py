@@ -313,7 +313,8 @@ def train_review_sentiment(spark: SparkSession, source_dir: str, model_path: str
     """Train the sentiment classifier on latest human labels; score every review id out of fold.
 
     Returns the :class:`stagehand.operators.classify.Scored` result; the model trained on all labels
-    is written to ``model_path``. Ids without any non-blank text get the share of positive labels.
+    is written to ``model_path``. Ids without any non-blank text get the share of positive labels. Where the
+    labels to learn from are all equal, that share is the score; without labels it is 0.5 and no model is written.
     """
     from stagehand.operators.classify import score_out_of_fold
 
@@ -321,13 +322,15 @@ def train_review_sentiment(spark: SparkSession, source_dir: str, model_path: str
     labels = latest_labels(_labels(spark, source_dir))
     scored = score_out_of_fold(review_documents(reviews), labels, "id_review", folds)
     model_path = model_path or f"{run_folder(spark, 'review_sentiment_model')}/model"
-    scored.model.write().overwrite().save(model_path)
+    if scored.model:
+        scored.model.write().overwrite().save(model_path)
     report = spark.createDataFrame(
         [(scored.accuracy, scored.n_labelled, folds)], "out_of_fold_accuracy double, labelled_ids bigint, folds int"
     )
     report.coalesce(1).write.mode("overwrite").json(f"{model_path}_report")
     _log.info("sentiment model at %s: out-of-fold accuracy %s over %d labelled ids", model_path, scored.accuracy, scored.n_labelled)
-    prior = labels.agg(F.avg(F.col("label").cast("double")).alias("prior")).first()["prior"] or 0.0
+    prior = labels.agg(F.avg(F.col("label").cast("double")).alias("prior")).first()["prior"]
+    prior = 0.5 if prior is None else prior
     all_ids = reviews.select("id_review").distinct()
     result = all_ids.join(scored.scores, "id_review", "left").select(
         "id_review",

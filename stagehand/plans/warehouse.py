@@ -113,19 +113,19 @@ def clean_purchase_rows(raw: DataFrame) -> DataFrame:
     return with_ts.withColumn("invoice_date", iso).drop("__ts")
 
 
-def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool = True) -> CleanedPurchases:
+def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool = False) -> CleanedPurchases:
     """Clean purchase rows, replace ``output_path`` with header CSV, and profile the result.
 
     The raw row count comes from the Parquet footers of the input when it is a plain scan; the cleaned
     count and the missing-value profile come from the written file, as a reader of that file sees it.
-    ``single_file`` produces one CSV file; the work before it stays parallel and only the final write
-    is one task, so very large outputs should pass ``single_file=False``.
+    Rows are cleaned into a folder of this run first, so a refused value leaves the old output as it was.
+    ``single_file`` writes one CSV file through one task, for small outputs.
     """
     spark = raw.sparkSession
-    cleaned = clean_purchase_rows(raw.select(*BUSINESS))
-    if single_file:
-        cleaned = cleaned.repartition(1)
-    run_all_or_nothing(lambda: write_csv(cleaned, output_path))
+    accepted = f"{run_folder(spark, 'cleaned_purchases')}/rows"
+    run_all_or_nothing(lambda: clean_purchase_rows(raw).write.parquet(accepted))
+    cleaned = spark.read.schema(CLEAN_SCHEMA).parquet(accepted)
+    write_csv(cleaned, output_path, single_file=single_file)
     rows = read_csv(spark, output_path, schema=CLEAN_SCHEMA)
     n_raw, n_clean = raw.count(), rows.count()
     shapes = spark.createDataFrame(

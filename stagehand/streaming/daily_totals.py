@@ -5,8 +5,8 @@ a file may land any time after its invoices. The job therefore keeps, on shared
 distinct countable lines it has already counted, partitioned by batch and invoice day:
 
 1. a micro-batch takes the new files, keeps the countable lines and drops repeats within the batch;
-2. it anti-joins them with the lines counted by earlier batches, reading only the invoice days the
-   batch touches (the seen-lines table is partitioned by day, so the join prunes the rest);
+2. it anti-joins them with the lines counted by earlier batches, reading only the folders of the invoice
+   days that the batch touches;
 3. it writes the new lines to ``lines/batch_id=n`` and their per-day sums to ``deltas/batch_id=n``.
 
 The running total of a day is the sum of its deltas. No line is dropped for being late, the result
@@ -36,18 +36,23 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def new_lines(batch: DataFrame, seen: DataFrame | None, batch_id: int) -> DataFrame:
-    """Countable lines of ``batch`` not counted by an earlier batch, with their invoice day."""
-    lines = (
+def countable_lines(batch: DataFrame) -> DataFrame:
+    """Distinct countable lines of ``batch`` with their invoice day."""
+    return (
         with_values(batch.select(*BUSINESS))
         .where(is_counted_sale())
         .select(*BUSINESS)
         .distinct()
         .withColumn("invoice_day", F.to_date(parse_us_minute("invoice_date")))
     )
+
+
+def new_lines(lines: DataFrame, seen: DataFrame | None, batch_id: int) -> DataFrame:
+    """``lines`` not counted by an earlier batch. Of ``seen``, only the days in ``lines`` are read."""
     if seen is None:
         return lines
-    earlier = seen.where(F.col(BATCH_COLUMN) < batch_id).select(*BUSINESS, "invoice_day")
+    days = [row["invoice_day"] for row in lines.select("invoice_day").distinct().collect()]
+    earlier = seen.where((F.col(BATCH_COLUMN) < batch_id) & F.col("invoice_day").isin(days)).select(*BUSINESS, "invoice_day")
     cond = [lines["invoice_day"] == earlier["invoice_day"]] + [lines[c].eqNullSafe(earlier[c]) for c in BUSINESS]
     return lines.join(earlier, cond, "left_anti")
 
@@ -74,12 +79,14 @@ def run_daily_totals(
     deltas_dir = f"{output_dir.rstrip('/')}/deltas"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(batch, _read_or_none(spark, lines_dir), batch_id).persist()
+        lines = countable_lines(batch).persist()
+        fresh = new_lines(lines, _read_or_none(spark, lines_dir), batch_id).persist()
         try:
             fresh.write.mode("overwrite").partitionBy("invoice_day").parquet(batch_path(lines_dir, batch_id))
             day_deltas(fresh).write.mode("overwrite").parquet(batch_path(deltas_dir, batch_id))
         finally:
             fresh.unpersist()
+            lines.unpersist()
 
     stream = landed_csv_stream(spark, landing_dir, raw_schema, max_files_per_trigger)
     run_until_caught_up(stream, checkpoint_dir, per_batch)

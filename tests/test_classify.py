@@ -5,6 +5,9 @@ import os
 import random
 import uuid
 
+import pytest
+
+from stagehand.operators.classify import score_out_of_fold
 from stagehand.plans.reviews import train_review_sentiment
 
 # Invented reviews: positive and negative words with noise, made up for the test.
@@ -43,3 +46,11 @@ def test_scores_every_id_out_of_fold(spark, scratch):
     assert os.path.isdir(os.path.join(scratch, "model"))
     again, _ = train_review_sentiment(spark, path, model_path=os.path.join(scratch, "model2"))
     assert {r.id_review: r.predicted for r in again.collect()} == {i: r.predicted for i, r in rows.items()}
+
+
+@pytest.mark.parametrize("labels, expected", [([], [0.5, 0.5, 0.5]), ([(1, 1)], [0.5, 1.0, 1.0]), ([(1, 0), (2, 0)], [0.0, 0.0, 0.0])])
+def test_few_or_equal_labels(spark, labels, expected):
+    docs = spark.createDataFrame([(1, ["a"]), (2, ["b"]), (3, ["c"])], "id long, words array<string>")
+    scored = score_out_of_fold(docs, spark.createDataFrame(labels, "id long, label int"), "id")
+    assert [r.p_positive for r in scored.scores.orderBy("id").collect()] == expected
+    assert scored.model is None and scored.n_labelled == len(labels)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,20 @@ def test_review_flags_once_per_file(spark, scratch):
     again = arrivals.classify_reviews_on_arrival_files(spark, landing, out, ck)
     assert sorted((r.review_id, r.is_positive) for r in again.collect()) == [("10", 1), ("11", 0), ("12", 0)]
     assert got.where(F.col("insert_date").isNull()).count() == 0
+
+
+def test_daily_totals_read_only_the_days_of_a_batch(spark, scratch):
+    from stagehand.operators.purchases import BUSINESS
+    from stagehand.streaming.daily_totals import countable_lines, new_lines
+
+    schema = ", ".join(f"{c} string" for c in BUSINESS)
+    line = lambda invoice, day: (invoice, "S", "d", "1", f"1/{day}/2023 9:00", "2.5", "7", "UK")
+    counted = countable_lines(spark.createDataFrame([line("1", 1), line("2", 2), line("3", 3)], schema))
+    counted.withColumn("batch_id", F.lit(0)).write.partitionBy("batch_id", "invoice_day").parquet(f"{scratch}/lines")
+    lines = countable_lines(spark.createDataFrame([line("2", 2), line("4", 2)], schema))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    fresh = new_lines(lines, spark.read.parquet(f"{scratch}/lines"), 1)
+    assert [r.invoice_no for r in fresh.collect()] == ["4"]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters") :].split("PushedFilters")[0]
+    assert re.search(r"invoice_day#\d+ = ", filters)

@@ -142,4 +142,5 @@ def test_clean_purchases_rules(spark, scratch):
     assert all(r.n_missing == 0 for r in out.null_profile.collect())
     bad = rows + [("1", "S", "d", "1", "2/30/2011 1:00", "1", "1", "UK")]
     with pytest.raises(warehouse.DataRejected):
-        warehouse.clean_purchases_to_csv(spark.createDataFrame(bad, RAW), os.path.join(scratch, "clean2"))
+        warehouse.clean_purchases_to_csv(spark.createDataFrame(bad, RAW), os.path.join(scratch, "clean"))
+    assert sorted(tuple(r) for r in out.rows.collect()) == got
