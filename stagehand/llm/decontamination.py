@@ -1,14 +1,14 @@
 """Benchmark passages inside training documents, also when lightly reworded.
 
-1. Benchmark items and a sample of document passages become TF-IDF vectors over the benchmark's telling words. A
-   randomised singular value decomposition, whose matrix products run as Spark jobs, gives a latent space in which
-   words that occur together lie close.
-2. Every document is read in overlapping windows. A window whose cosine to an item is high enough is a
-   candidate; nothing else is compared word by word.
-3. A candidate counts if the item and the words around the window have a long common subsequence, or a
-   somewhat shorter one together with the item's answer, its closing words, in place.
-
-A benchmark is small, so its vectors travel with the tasks; a large one is searched in blocks of items.
+1. Every document is read in overlapping windows of three times an item's length. A window holds the item if the two
+   have a long common subsequence of words, or a somewhat shorter one together with the item's answer, its closing
+   words, in place.
+2. Few windows need that comparison. An item of ``m`` words that shares ``c`` of them with a window shares at least ``t``
+   of its ``m - c + t`` rarest, so only windows with ``t`` of those are compared. This leaves out no window that
+   would count, however common the item's words are.
+
+How common words are is counted over all documents. It decides how fast the search is, not what it finds.
+A benchmark is small, so its words travel with the tasks; a large one is searched in blocks of items.
 """
 
 from __future__ import annotations
@@ -21,29 +21,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagehand.llm.store import stored
 from stagehand.llm.words import chunked
 
 ITEM_BLOCK = 2_000
-SAMPLE_TEXTS = 5_000
-RANK = 128
-# Words in a block; a window is five blocks and starts at every block.
-STEP, BLOCKS = 16, 5
-COMMON = 0.02
-COSINE = 0.4
-LEAST_TELLING = 4
+# A window is so many times as long as the item and starts at every multiple of the item's length.
+SPAN = 3
 LEAST_WORDS = 8
 LONG, SHORT, ANSWER_WORDS = 0.7, 0.55, 5
+# The share of the words an item must have in common with a window that is asked of its rarest words.
+RARE_SHARE = 0.4
 
 
 @dataclass(frozen=True)
 class Index:
-    """``words``: sorted hashes of the telling words; ``vectors``: their latent vectors, times their weight;
-    ``items``: unit vectors; ``ids`` and ``texts``: the items and their word hashes."""
+    """``words``: sorted hashes of the items' rarest words; ``first`` and ``items``: the items that each belongs to, from
+    ``items[first[k]]`` on; ``least``: how many of them a window needs; ``ids`` and ``texts``: the items and their word hashes."""
 
     words: np.ndarray
-    vectors: np.ndarray
+    first: np.ndarray
     items: np.ndarray
+    least: np.ndarray
+    lengths: np.ndarray
     ids: list
     texts: list[np.ndarray]
 
@@ -68,110 +66,79 @@ def _counts(words: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
     return at, place[at]
 
 
-def _passages(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """``terms``: the vocabulary's words in each passage of a bounded sample of documents."""
-    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
+def document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """In how many of ``docs`` each word of the vocabulary occurs."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(len(vocabulary), np.int64)
         for batch in batches:
-            rows = []
             for _, words in chunked(batch["text"].tolist()):
-                at, terms = _counts(words, vocabulary)
-                rows += [t.tolist() for t in np.split(terms, np.searchsorted(at, np.arange(STEP * BLOCKS, len(words), STEP * BLOCKS)))]
-            yield pd.DataFrame({"terms": rows})
+                held = np.zeros(len(vocabulary), bool)
+                held[_counts(words, vocabulary)[1]] = True
+                seen += held
+        yield pd.DataFrame({"term": np.flatnonzero(seen), "n": seen[seen > 0]})
 
-    return stored(sample.mapInPandas(cut, "terms array<int>").repartition(8), "benchmark_sample")
-
-
-def _summed(passages: DataFrame, size: tuple[int, int], product) -> np.ndarray:
-    """The sum of ``product(rows, terms)`` over all passages, made by a few tasks."""
-
-    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(size)
-        for batch in batches:
-            lengths = batch["terms"].str.len().to_numpy().astype(int)
-            if lengths.sum():
-                total += product(np.repeat(np.arange(len(batch)), lengths), np.concatenate(batch["terms"].tolist()).astype(int), len(batch))
-        yield pd.DataFrame({"total": [total.tobytes()]})
-
-    parts = passages.mapInPandas(part, "total binary").toPandas()["total"]
-    return sum((np.frombuffer(p).reshape(size) for p in parts), np.zeros(size))
+    rows = docs.select("text").mapInPandas(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(len(vocabulary), np.int64)
+    out[rows["term"].to_numpy(np.int64)] = rows["n"]
+    return out
 
 
 def build_index(items: pd.DataFrame, docs: DataFrame) -> Index | None:
-    """The latent space for these items (``item_id``, ``text``); None if none has enough words."""
+    """The rarest words of these items (``item_id``, ``text``); None if no item has enough words."""
     hashed = [(i, w) for i, (_, w) in zip(items["item_id"], chunked(items["text"].tolist()), strict=True) if len(w) >= LEAST_WORDS]
     if not hashed:
         return None
     ids, texts = [i for i, _ in hashed], [w for _, w in hashed]
     vocabulary = np.unique(np.concatenate(texts))
-    passages = _passages(docs, vocabulary)
-    n = passages.count()
-    present = lambda rows, terms, _: np.bincount(np.unique(rows * len(vocabulary) + terms) % len(vocabulary), minlength=len(vocabulary))[:, None]
-    seen = _summed(passages, (len(vocabulary), 1), present)[:, 0]
-    telling = np.flatnonzero(seen <= max(20, COMMON * n))
-    weights = np.zeros(len(vocabulary))
-    weights[telling] = np.log((n + len(ids) + 1) / (seen[telling] + 1))
-
-    item_rows = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    item_terms = np.searchsorted(vocabulary, np.concatenate(texts))
-
-    def squared(basis: np.ndarray):
-        """Passages times their transpose, times the basis."""
-
-        def product(rows: np.ndarray, terms: np.ndarray, n_rows: int) -> np.ndarray:
-            rows, terms = rows[weights[terms] > 0], terms[weights[terms] > 0]
-            latent, out = np.zeros((n_rows, basis.shape[1])), np.zeros(basis.shape)
-            np.add.at(latent, rows, basis[terms] * weights[terms, None])
-            np.add.at(out, terms, latent[rows] * weights[terms, None])
-            return out
-
-        return product
-
-    rank = min(RANK, len(vocabulary))
-    basis = np.linalg.qr(np.random.default_rng(7).standard_normal((len(vocabulary), rank)))[0]
-    for _ in range(2):
-        # Items weigh as much as the sample: the space must tell them apart.
-        own = squared(basis)(item_rows, item_terms, len(texts))
-        basis = np.linalg.qr(own * max(1.0, n / len(texts)) + _summed(passages, basis.shape, squared(basis)))[0]
-    vectors = basis * weights[:, None]
-    latent = np.zeros((len(texts), rank))
-    np.add.at(latent, item_rows, vectors[item_terms])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Index(vocabulary[telling], vectors[telling].astype(np.float32), latent.astype(np.float32), ids, texts)
-
-
-def _candidates(words: np.ndarray, index: Index) -> Iterator[tuple[int, int]]:
-    """(item, first word of the window) for windows close to an item."""
+    frequencies = document_frequencies(docs, vocabulary)
+    least, pairs = [], []
+    for item, words in enumerate(texts):
+        shared = int(np.ceil(SHORT * len(words) - 1e-9))
+        least.append(int(np.ceil(RARE_SHARE * shared)))
+        terms = np.searchsorted(vocabulary, words)
+        rarest = terms[np.lexsort((terms, frequencies[terms]))][: len(words) - shared + least[-1]]
+        pairs += [(term, item) for term in np.unique(rarest).tolist()]
+    terms, owners = np.array(sorted(pairs)).T
+    used, first = np.unique(terms, return_index=True)
+    return Index(vocabulary[used], np.append(first, len(terms)), owners, np.array(least), np.array([len(t) for t in texts]), ids, texts)
+
+
+def _candidates(words: np.ndarray, index: Index) -> list[tuple[int, int]]:
+    """(item, first word of the window) for windows with enough of an item's rarest words."""
     at, terms = _counts(words, index.words)
-    if len(at) < 2:
-        return
-    used, first, held = np.unique(at // STEP, return_index=True, return_counts=True)
-    sums = np.add.reduceat(index.vectors[terms], first, axis=0)
-    for begin in range(0, int(used[-1]) + 1, 2_000):
-        n = min(2_000, int(used[-1]) + 1 - begin)
-        part = (used >= begin) & (used < begin + n + BLOCKS - 1)
-        blocks, telling = np.zeros((n + BLOCKS - 1, sums.shape[1]), np.float32), np.zeros(n + BLOCKS - 1, int)
-        blocks[used[part] - begin], telling[used[part] - begin] = sums[part], held[part]
-        windows = sum(blocks[k : k + n] for k in range(BLOCKS))
-        enough = sum(telling[k : k + n] for k in range(BLOCKS)) >= LEAST_TELLING
-        near = (windows @ index.items.T >= COSINE * np.linalg.norm(windows, axis=1, keepdims=True)) & enough[:, None]
-        yield from ((int(item), (begin + int(window)) * STEP) for window, item in np.argwhere(near))
-
-
-def _overlap(words: np.ndarray, start: int, item: np.ndarray) -> float:
-    """The share of the item's words found in order around a window, or 0 if that is too little."""
-    around = words[max(0, start - len(item)) : start + STEP * BLOCKS + len(item)]
+    owners = index.first[terms + 1] - index.first[terms]
+    ends = np.cumsum(owners)
+    if not len(at):
+        return []
+    items = index.items[np.arange(ends[-1]) + np.repeat(index.first[terms] - ends + owners, owners)]
+    order = np.argsort(items, kind="stable")
+    items, places = items[order], np.repeat(at, owners)[order]
+    # The first of enough words in a row for the same item, and the last.
+    last = np.arange(len(items)) + index.least[items] - 1
+    begin = np.flatnonzero(last < len(items))
+    begin = begin[items[last[begin]] == items[begin]]
+    item, low, high = items[begin], places[begin], places[last[begin]]
+    step = index.lengths[item]
+    found = set()
+    for back in range(SPAN):
+        start = (low // step - back) * step
+        fits = (start >= 0) & (high < start + SPAN * step)
+        found.update(zip(item[fits].tolist(), start[fits].tolist(), strict=True))
+    return sorted(found)
+
+
+def _overlap(window: np.ndarray, item: np.ndarray) -> float:
+    """The share of the item's words found in order in a window, or 0 if that is too little."""
     # Few words in common rule out a long subsequence without looking at their order.
     own = set(item.tolist())
-    if len(own.intersection(around.tolist())) < SHORT * len(item) - (len(item) - len(own)):
+    if len(own.intersection(window.tolist())) < SHORT * len(item) - (len(item) - len(own)):
         return 0.0
-    share = common_length(item, around) / len(item)
+    share = common_length(item, window) / len(item)
     if share >= LONG:
         return share
     answer = item[-ANSWER_WORDS:]
-    whole = share >= SHORT and any((around[k : k + len(answer)] == answer).all() for k in np.flatnonzero(around[: 1 - len(answer)] == answer[0]))
+    whole = share >= SHORT and any((window[k : k + len(answer)] == answer).all() for k in np.flatnonzero(window[: 1 - len(answer)] == answer[0]))
     return share if whole else 0.0
 
 
@@ -197,8 +164,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for k, words in chunked(batch["text"].tolist()):
                     best: dict[int, float] = {}
                     for item, start in _candidates(words, index):
-                        if best.get(item, 0) < LONG:
-                            best[item] = max(best.get(item, 0), _overlap(words, start, index.texts[item]))
+                        window = words[start : start + SPAN * len(index.texts[item])]
+                        best[item] = max(best.get(item, 0), _overlap(window, index.texts[item]))
                     rows += [(ids[k], index.ids[item], share) for item, share in best.items() if share]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "overlap"])
 
