@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from stagehand.llm.store import stored
 
 ORDER = 5
-TRUSTED_TEXTS = 500_000
 BLOCK_BYTES = 8_000_000
 # A text is drawn towards its language's usual score as if this many bytes of usual text followed it.
 PRIOR_BYTES = 200
@@ -158,15 +157,12 @@ def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
 def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``perplexity`` (per byte), ``highest`` and ``kept`` for every row of ``docs``.
 
-    ``labels`` (``doc_id``, ``quality``) marks trusted texts with 1; up to about 500,000 of them, chosen by a hash of
-    their id, train the model. ``highest`` is the language's limit, or that of all trusted text where a
-    language has none. NULL and empty texts have nothing against them and are kept, and so is everything if no
-    text is trusted.
+    ``labels`` (``doc_id``, ``quality``) marks trusted texts with 1; all of them train the model. ``highest`` is the
+    language's limit, or that of all trusted text where a language has none. NULL and empty texts have nothing
+    against them and are kept, and so is everything if no text is trusted.
     """
     trusted = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    share = min(1.0, TRUSTED_TEXTS / max(1, trusted.count()))
-    trusted = trusted.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    counts = count_grams(docs.join(F.broadcast(trusted), "doc_id", "left_semi"))
+    counts = count_grams(docs.join(trusted, "doc_id", "left_semi"))
     scores = stored(score_texts(docs, counts), "quality_scores").withColumn("rate", F.col("bits") / F.greatest("n_bytes", F.lit(1)))
     known = scores.where("n_bytes > 0").join(trusted, "doc_id", "left_semi")
 
