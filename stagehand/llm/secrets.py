@@ -1,9 +1,10 @@
 """Credentials and keys in text: known forms by pattern, unknown ones by how random they look.
 
 Known forms are assignments to names such as ``password``, cloud access keys and long hexadecimal strings.
-Any other long token is tested as a random string of the alphabet it seems to use (hexadecimal, base 32 or base 64):
-a chi-squared test for equal use of the letters, a runs test around the middle of the alphabet, and
-a test for correlation between neighbours. Words, names and paths fail at least one.
+Any other long token with a letter is tested as a random string of the alphabet it seems to use (letters only,
+hexadecimal, base 32 or base 64): a chi-squared test for equal use of the letters, a runs test around the middle of the
+alphabet, and a test for correlation between neighbours. Tokens of letters only, case aside, are also tested for
+a preference for the letters that are frequent in words. Words, names and paths fail at least one.
 
 Testing many tokens rejects some real keys by chance. For each class of length and alphabet, the
 Benjamini-Hochberg procedure sets the level at which at most 1 % of the tokens dismissed as ordinary are
@@ -28,6 +29,8 @@ LONG_TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 HEX = "0123456789abcdef"
+#: The most frequent letters of languages in Latin script first.
+LETTERS = "eaintrsoludcmpghvbfykzwjqx"
 FALSE_DISMISSALS = 0.01
 _BIN = 0.05
 
@@ -57,7 +60,7 @@ def randomness(token: Column) -> Column:
     """(class, p): the alphabet and length class of ``token``, and the chance that a random one looks as regular."""
     n = F.length(token).cast("double")
 
-    def tested(name: str, alphabet: str, clean: Column) -> Column:
+    def tested(name: str, alphabet: str, clean: Column, by_frequency: bool = False) -> Column:
         size = len(alphabet)
         chars = F.split(clean, "")
         counts = F.transform(F.array_distinct(chars), lambda c: F.length(clean) - F.length(F.replace(clean, c, F.lit(""))))
@@ -77,22 +80,26 @@ def randomness(token: Column) -> Column:
             runs = F.when(product == 0, 0.0).otherwise(2 * _tail(F.abs(turns - product / n - 1) / spread))
             total = F.aggregate(v, F.lit(0.0), lambda a, b: a + b * b)
             serial = F.aggregate(pairs, F.lit(0.0), lambda a, b: a + b["a"] * b["b"])
-            return F.least(runs, 2 * _tail(F.abs(serial / F.greatest(total, F.lit(0.01))) * F.sqrt(n)))
+            least = F.least(runs, 2 * _tail(F.abs(serial / F.greatest(total, F.lit(0.01))) * F.sqrt(n)))
+            if by_frequency:
+                least = F.least(least, _tail(-F.aggregate(v, F.lit(0.0), lambda a, b: a + b) / F.sqrt(n / 3)))
+            return least
 
         length = F.when(n < 32, "20").when(n < 64, "32").otherwise("64")
-        p = F.least(3 * F.least(uniform, bind(places, ordered)), F.lit(1.0))
+        p = F.least((4 if by_frequency else 3) * F.least(uniform, bind(places, ordered)), F.lit(1.0))
         return F.struct(F.concat(F.lit(f"{name}-"), length).alias("kind"), p.alias("p"))
 
     sixty_four = F.translate(token, "-_=", "+/A")
     return (
-        F.when(token.rlike("^[0-9a-fA-F]+$"), tested("hex", HEX, F.lower(token)))
+        F.when(token.rlike("^[A-Za-z]+$"), tested("letters", LETTERS, F.lower(token), by_frequency=True))
+        .when(token.rlike("^[0-9a-fA-F]+$"), tested("hex", HEX, F.lower(token)))
         .when(token.rlike("^[A-Z2-7]+$"), tested("base32", BASE32, token))
         .otherwise(tested("base64", BASE64, sixty_four))
     )
 
 
 def dismissal_levels(tokens: DataFrame) -> dict[str, float]:
-    """For each class, the p-value up to which tokens count as ordinary text. At most nine classes exist."""
+    """For each class, the p-value up to which tokens count as ordinary text. At most twelve classes exist."""
     bins = tokens.groupBy("kind", F.floor(-F.log10(F.greatest("p", F.lit(1e-12))) / _BIN).alias("bin")).count()
     smaller = F.sum("count").over(Window.partitionBy("kind").orderBy(F.col("bin").desc()))
     all_tokens = F.sum("count").over(Window.partitionBy("kind"))
@@ -111,7 +118,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     for kind, pattern in KNOWN.items():
         text = text.withColumn(kind, matches(F.col("text"), pattern))
     text = text.withColumn("assign", F.filter("assign", lambda m: F.length(F.regexp_extract(m["value"], ASSIGNMENT, 1)) >= 6))
-    text = text.withColumn("long", F.filter(matches(F.col("text"), LONG_TOKEN), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]")))
+    text = text.withColumn("long", F.filter(matches(F.col("text"), LONG_TOKEN), lambda m: m["value"].rlike("[A-Za-z]")))
 
     def as_spans(kind: str, order: int, found: Column) -> Column:
         return F.transform(
