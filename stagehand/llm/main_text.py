@@ -5,8 +5,10 @@ much punctuation for each block; menus, captions and buttons hold little. The tw
 smoothed over the paths next to it on the page, multiplied and compared with the best; paths above the threshold
 mark the article. The article's element is then taken whole, so that its headings and short lines stay.
 
-Elements that never hold an article's text are left out by name or by what their class, id or role says:
-menus, footers, sidebars, notices, adverts, forms, scripts and reader comments.
+Elements that rarely hold an article's text are left out by name or by what their class, id or role says:
+menus, footers, sidebars, notices, adverts, forms and reader comments. Names can mislead, as when one form spans the
+page, so an element that holds most of the page's prose stays. Menus, footers and comments have a say only where no
+sentence is left without them.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ _LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb "
     "breadcrumbs sidebar aside footer cookie cookies consent gdpr notice notices alert popup modal overlay newsletter subscribe "
     "subscription signup login share sharing social related recommended comment comments disqus respond replies complementary "
-    "contentinfo search pagination pager toolbar widget".split()
+    "contentinfo search pagination pager toolbar widget cookie-notice cookie-banner cookie-consent site-header site-footer main-nav "
+    "main-menu related-posts share-buttons social-links".split()
 )
+# Left out if a sentence stands elsewhere: comments can be longer than the article.
+_STRICT = set("nav aside footer header button menu dialog comment comments disqus respond replies".split())
 _CONTAINERS = set("html body main article section div center table tbody tr td".split())
 _BLOCKS = _CONTAINERS | _LEFT_OUT | set(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption header hr address fieldset th thead tfoot caption details summary".split()
@@ -43,10 +48,13 @@ _PUNCTUATION = re.compile(r"[.,;:!?。、，！？…]")
 
 
 class _Page:
-    """Elements and blocks of text in page order; ``parent``, ``path`` and the like are indexed by element."""
+    """Elements and blocks of text in page order; ``parent``, ``path`` and the like are indexed by element.
+
+    ``doubt`` is 0 if no name speaks against an element, 2 if one of ``_STRICT`` does and 1 if another one does.
+    """
 
     def __init__(self, source: str) -> None:
-        self.parent, self.tag, self.path, self.out = [-1], ["html"], [0], [False]
+        self.parent, self.tag, self.path, self.doubt = [-1], ["html"], [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self._paths: dict[tuple[int, str], int] = {}
         self._held: list[str] = []
@@ -65,7 +73,7 @@ class _Page:
 
     def _flush(self, element: int) -> None:
         text = " ".join(html.unescape("".join(self._held)).split())
-        if text and not self.out[element]:
+        if text:
             self.blocks.append((element, text))
         self._held = []
 
@@ -74,17 +82,19 @@ class _Page:
             now = self.parent[now]
         if tag == "hr":
             return now
-        named = {w for value in _NAMED.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())}
+        named = {w for value in _NAMED.findall(attributes) for w in value.strip("\"'").lower().split()} & _LEFT_OUT_NAMES
         # A page's header is left out; an article's own header holds its title.
-        page_header = tag == "header" and not self._inside(now, ("article", "main"))
-        out = self.out[now] or tag in _LEFT_OUT or page_header or (tag not in ("html", "body", "main", "article") and bool(named & _LEFT_OUT_NAMES))
+        page_header = tag == "header" and not self.inside(now, ("article", "main"))
+        against = named if tag not in ("html", "body", "main", "article") else set()
+        if tag in _LEFT_OUT or page_header:
+            against = against | {tag}
         self.parent.append(now)
         self.tag.append(tag)
         self.path.append(self._paths.setdefault((self.path[now], tag), len(self._paths) + 1))
-        self.out.append(out)
+        self.doubt.append(1 + bool(against & _STRICT) if against else 0)
         return len(self.tag) - 1
 
-    def _inside(self, element: int, tags: tuple[str, ...]) -> bool:
+    def inside(self, element: int, tags: tuple[str, ...]) -> bool:
         while element > 0 and self.tag[element] not in tags:
             element = self.parent[element]
         return element > 0
@@ -118,9 +128,37 @@ def _prose(page: _Page) -> np.ndarray:
     return (score >= THRESHOLD * score.max())[which]
 
 
+def _drop_left_out(page: _Page) -> None:
+    """Drop the blocks of elements that their names speak against, unless they hold most of the prose."""
+    n = len(page.tag)
+    if not any(page.doubt) or not page.blocks:
+        return
+    worst, article = np.array(page.doubt), np.array([tag in ("article", "main") for tag in page.tag])
+    for element in range(1, n):
+        worst[element] = max(worst[element], worst[page.parent[element]])
+        article[element] |= article[page.parent[element]]
+    rest = [(element, text) for element, text in page.blocks if worst[element] < 2]
+    if any(_PUNCTUATION.search(text) for _, text in rest):
+        page.blocks = rest
+    # Prose, and text that an article or main element marks as the page's own.
+    held, marked = np.zeros(n), np.zeros(n)
+    for (element, text), chosen in zip(page.blocks, _prose(page), strict=True):
+        held[element] += len(text) * bool(chosen and _PUNCTUATION.search(text))
+        marked[element] += len(text) * article[element]
+    for element in range(n - 1, 0, -1):
+        held[page.parent[element]] += held[element]
+        marked[page.parent[element]] += marked[element]
+    out = np.zeros(n, bool)
+    for element in range(1, n):
+        elsewhere = marked[0] > marked[element] and not article[element]
+        out[element] = out[page.parent[element]] or (page.doubt[element] > 0 and (elsewhere or 2 * held[element] <= held[0]))
+    page.blocks = [(element, text) for element, text in page.blocks if not out[element]]
+
+
 def extract_text(source: str) -> str:
     """The article of a page: its blocks in page order, one to a line. A page without text gives ''."""
     page = _Page(source)
+    _drop_left_out(page)
     if not page.blocks:
         return ""
     n = len(page.tag)
