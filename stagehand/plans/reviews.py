@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from stagehand.functions.text import (
     char_length,
@@ -249,9 +250,18 @@ def classify_reviews_typed_file(spark: SparkSession, input_path: str, output_pat
 
 
 def scan_reviews_infer_file(spark: SparkSession, input_path: str) -> DataFrame:
-    """Read a review CSV; ids that are numbers become 64-bit integers, text is kept as written."""
-    number = lambda name: F.col(name).cast("decimal(38,4)").cast("bigint").alias(name)
-    return read_csv(spark, input_path).select(number("cid"), "review_str", number("id_review"))
+    """Read a review CSV with the types of both ids inferred from their values; the review text is kept as written.
+
+    Numbers become 64-bit integers, as does a column without values; other ids stay text. Inference costs one
+    extra pass over the input. It only decides the type: values are converted from the text, so long ids stay exact.
+    """
+    types, rows = read_csv(spark, input_path, infer_types=True).schema, read_csv(spark, input_path)
+
+    def inferred(name: str) -> Column:
+        number = isinstance(types[name].dataType, NumericType) or rows.where(F.col(name).isNotNull()).isEmpty()
+        return F.col(name).cast("decimal(38,4)").cast("bigint").alias(name) if number else F.col(name)
+
+    return rows.select(inferred("cid"), "review_str", inferred("id_review"))
 
 
 # --- near duplicates ----------------------------------------------------------------------------

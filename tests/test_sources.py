@@ -7,6 +7,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from stagehand.plans.reviews import scan_reviews_infer_file
 from stagehand.sources.delimited import read_delimited_text, write_delimited_text
 from stagehand.sources.files import read_csv, read_csv_positional, write_csv
 
@@ -53,3 +54,11 @@ def test_positional_read_binds_by_position(spark, scratch):
     assert [tuple(r) for r in rows] == [("1", "x\ny"), ("2", ""), ("3", "")]
     kept = read_csv_positional(spark, path, ["first", "second"], empty_as_null=True).orderBy("first").collect()
     assert [tuple(r) for r in kept] == [("1", "x\ny"), ("2", None), ("3", "")]
+
+
+def test_review_id_types_are_inferred_and_the_text_is_not(spark, scratch):
+    rows = [("9007199254740993", "007", "r1"), (None, "1.50", "r2")]
+    write_csv(spark.createDataFrame(rows, "cid string, review_str string, id_review string"), f"{scratch}/reviews")
+    read = scan_reviews_infer_file(spark, f"{scratch}/reviews")
+    assert read.dtypes == [("cid", "bigint"), ("review_str", "string"), ("id_review", "string")]
+    assert sorted(read.collect(), key=lambda r: r["id_review"]) == [(9007199254740993, "007", "r1"), (None, "1.50", "r2")]
