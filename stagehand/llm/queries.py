@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stagehand.llm import (
     decontamination,
     language_model,
+    line_runs,
     main_text,
     near_duplicates,
     packing,
@@ -24,6 +25,7 @@ from stagehand.llm import (
     toxicity,
 )
 from stagehand.llm.store import stored
+from stagehand.workspace import run_folder
 
 SEQUENCE_TOKENS = 2048
 #: Sets the pseudonyms of these queries; a real release uses a secret of its own.
@@ -109,3 +111,9 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, _tokenizer("word_bpe_49k.json"), end_id=0, room=SEQUENCE_TOKENS)
     digests = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "token_pieces")
     return packing.pack(digests, SEQUENCE_TOKENS)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that documents with smaller ids hold, as counts and a digest of the text."""
+    kept = line_runs.drop_repeated_lines(_table(spark, folder, "documents"), f"{run_folder(spark, 'line_runs')}/runs")
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
