@@ -21,6 +21,7 @@ from stagehand.llm import (
     pseudonyms,
     quality_rules,
     secrets,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -117,3 +118,11 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that documents with smaller ids hold, as counts and a digest of the text."""
     kept = line_runs.drop_repeated_lines(_table(spark, folder, "documents"), f"{run_folder(spark, 'line_runs')}/runs")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the pairs of tokens are."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    paths = _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model")
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), *paths, keep=digest)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
