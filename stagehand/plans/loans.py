@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.numbers import whole_number
+from stagehand.operators.dominance import count_weaker
 from stagehand.operators.profile import column_counts
 from stagehand.sources.files import read_csv, read_table, write_parquet_counted
 
@@ -17,6 +18,7 @@ EXTRACT_COLUMNS = [
 ]
 APPLICATION_KEY = ["as_of_year", "respondent_id", "sequence_number"]
 ORIGINATED = "Loan originated"
+APPROVED = [ORIGINATED, "Application approved but not accepted"]
 DENIED = "Application denied by financial institution"
 
 
@@ -55,6 +57,35 @@ def loan_summary_by_county(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def denials_with_weaker_approvals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each denied application, the same lender's approvals with no higher income and no smaller loan.
+
+    Compared are applications of the same year, lender and loan purpose whose income and amount are whole numbers. Many
+    weaker approvals (``n_weaker`` of ``n_comparable``) are a reason to review the denial.
+    """
+    given = ["applicant_ethnicity", "applicant_sex_name"]
+    values = ["action_taken_name", "loan_purpose_name", "applicant_income_000s", "loan_amount_000s", *given]
+    rows = read_table(spark, source_dir, "loan_application", APPLICATION_KEY + values)
+    # Copies of an application are equal; max of a struct keeps the values of one row together.
+    applications = rows.groupBy(*APPLICATION_KEY).agg(F.max(F.struct(*values)).alias("v")).select(*APPLICATION_KEY, "v.*")
+    counted = applications.select(
+        *APPLICATION_KEY,
+        *given,
+        "action_taken_name",
+        # A key that tells a missing purpose from an empty one and is never NULL itself.
+        F.coalesce(F.concat(F.lit("="), "loan_purpose_name"), F.lit("")).alias("purpose"),
+        whole_number("applicant_income_000s").alias("income"),
+        whole_number("loan_amount_000s").alias("amount"),
+    ).where(F.col("income").isNotNull() & F.col("amount").isNotNull())
+    denied = counted.where(F.col("action_taken_name") == DENIED)
+    keys = ["as_of_year", "respondent_id", "purpose"]
+    weaker = count_weaker(counted.where(F.col("action_taken_name").isin(APPROVED)), denied, keys, "income", "amount")
+    # Every denial finds the counts of its own values; outer, as a denial may have none to compare with.
+    found = denied.join(weaker, [*keys, "income", "amount"], "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return found.select(*APPLICATION_KEY, *given, count("n_comparable"), count("n_weaker"))
+
+
 def loan_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per register column: NULL, empty and 'NA' counts, their total, and all rows; one scan."""
     df = read_table(spark, source_dir, "loan_application")

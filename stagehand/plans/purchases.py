@@ -14,6 +14,8 @@ from stagehand.functions.dates import format_minute, format_month, parse_us_minu
 from stagehand.functions.missing import NA_TOKENS, is_missing
 from stagehand.functions.numbers import DECIMAL, WHOLE, money, normalize_customer_id, whole_number
 from stagehand.operators.clean import drop_incomplete, normalize_name, null_tokens, require_non_empty
+from stagehand.operators.matching import match_first_in_first_out
+from stagehand.operators.pairs import frequent_pairs
 from stagehand.operators.profile import column_counts, null_profile, preview, with_row_number
 from stagehand.operators.purchases import (
     BUSINESS,
@@ -119,6 +121,65 @@ def customer_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def _dated_customer_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct lines of known customers with a whole quantity, a decimal price and a date that parses."""
+    known = F.col("_customer").isNotNull() & is_counted_sale()
+    return with_values(distinct_lines(with_values(_purchases(spark, source_dir, BUSINESS)).where(known)))
+
+
+def match_returns_to_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which earlier invoices the units of each returned product came from, oldest purchase first.
+
+    Lines of one invoice and product add up to one purchase or return at their earliest time. At the same time
+    purchases come before returns, then smaller invoice numbers first. Returned units that no earlier purchase covers
+    have a NULL ``purchase_invoice``.
+    """
+    moves = _dated_customer_lines(spark, source_dir).groupBy(F.col("_customer").alias("customer_id"), "stock_code", "invoice_no").agg(
+        F.sum("_qty").alias("quantity"), F.min("_ts").alias("time")
+    )
+    order = [F.col("time"), F.col("quantity") < 0, F.col("invoice_no")]
+    matched = match_first_in_first_out(moves, ["customer_id", "stock_code"], order, "invoice_no", "quantity")
+    return matched.withColumnsRenamed({"taken_by": "return_invoice", "taken_from": "purchase_invoice"})
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Pairs of products on at least ``min_share`` of all invoices, and how strongly each goes with the other.
+
+    ``share_a`` is the part of the invoices with ``code_a`` that also have ``code_b``; ``lift`` compares the pair with what chance would give.
+    """
+    held = _purchases(spark, source_dir, ["invoice_no", "stock_code"]).where(~is_cancellation())
+    n_both = F.col("n_both").cast("double")
+    return frequent_pairs(held, "invoice_no", "stock_code", min_share).select(
+        F.col("item_a").alias("code_a"),
+        F.col("item_b").alias("code_b"),
+        F.col("n_both").alias("n_baskets"),
+        (n_both / F.col("n_a")).alias("share_a"),
+        (n_both / F.col("n_b")).alias("share_b"),
+        (n_both * F.col("n_baskets") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by the month of their first purchase, and the share of them that buys in each later month.
+
+    Lines shrink to one row for each customer and month before anything is compared.
+    """
+    month = (F.year("_ts") * 12 + F.month("_ts") - 1).alias("month")
+    lines = _dated_customer_lines(spark, source_dir).where(~is_cancellation())
+    active = lines.select("_customer", month).distinct()
+    first = active.withColumn("cohort", F.min("month").over(Window.partitionBy("_customer")))
+    counts = first.groupBy("cohort", (F.col("month") - F.col("cohort")).cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer is active in the first month of their cohort.
+    size = F.first("active_customers").over(Window.partitionBy("cohort").orderBy("months_since"))
+    return counts.withColumn("cohort_size", size).select(
+        F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1).alias("cohort_month"),
+        "months_since",
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def monthly_sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per month and country; country compared trimmed and lower-cased, blanks as 'unknown'."""
     raw = _purchases(spark, source_dir, BUSINESS)

@@ -194,6 +194,32 @@ def keyword_flag_vs_labels(spark: SparkSession, source_dir: str, keyword: str =
     )
 
 
+def review_keyword_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every word of the labelled reviews, scored as a keyword that marks positive reviews.
+
+    An id counts once for each of its words, however many rows or repeats it has. ``precision`` is the positive part of the
+    ids with the word, ``recall`` the part of all positive ids that have it.
+    """
+    labels = latest_labels(_labels(spark, source_dir)).select("id_review", (F.col("label") == 1).alias("positive"))
+    all_positive = labels.where("positive").count()
+    content = F.array_distinct(remove_stop_words(tokenize("review_str")))
+    reviews = _reviews(spark, source_dir, ["review_str", "id_review"]).join(labels, "id_review")
+    words = reviews.select("id_review", "positive", F.explode(content).alias("word")).where("word != ''").distinct()
+    # Counts are summed in each task before the shuffle, so a word of nearly all reviews does not gather in one.
+    counts = words.groupBy("word").agg(
+        F.count_if("positive").cast("bigint").alias("n_positive"), F.count_if(~F.col("positive")).cast("bigint").alias("n_negative")
+    )
+    n, found = F.col("n_positive").cast("double"), F.col("n_positive") + F.col("n_negative")
+    return counts.select(
+        "word",
+        "n_positive",
+        "n_negative",
+        (n / found).alias("precision"),
+        (n / max(all_positive, 1)).alias("recall"),
+        (2 * n / (found + all_positive)).alias("f1"),
+    )
+
+
 def reviews_csv_round_trip(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Write reviews as header CSV to ``folder`` (replacing it) and read them back as text."""
     folder = folder or f"{run_folder(spark, 'reviews_csv_round_trip')}/reviews_csv"
