@@ -6,6 +6,8 @@ local unpivot of its one result row, so the cost is one scan whatever the table
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,15 +101,26 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
     )
 
 
+def first_files(df: DataFrame, n: int) -> list[str]:
+    """The files, by path, that hold the first ``n`` rows of a file scan. Row counts come from the files' footers."""
+    chosen, rows = [], 0
+    # Files without a host are listed as file:///name and read as file:/name.
+    for path in sorted(re.sub(r"^(\w+):///", r"\1:/", f) for f in df.inputFiles()):
+        if rows >= n:
+            break
+        chosen.append(path)
+        rows += df.where(F.col("_metadata.file_path") == path).count()
+    return chosen
+
+
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in stored order (files by path, rows within a file), numbered from 1.
 
-    ``df`` must come straight from a file scan. The top-``n`` runs as a per-task limit followed by a
-    merge of at most ``n`` rows per task.
+    ``df`` must come straight from a file scan. Only the files that hold these rows are read.
     """
-    located = with_file_position(df)
-    top = located.orderBy("__file", "__row").limit(n)
     from pyspark.sql import Window
 
+    located = with_file_position(df.where(F.col("_metadata.file_path").isin(first_files(df, n))))
+    top = located.orderBy("__file", "__row").limit(n)
     w = Window.orderBy("__file", "__row")
     return top.select(F.row_number().over(w).cast("int").alias("row_number"), *[F.col(f"`{c}`") for c in df.columns])

@@ -15,8 +15,9 @@ from stagehand.functions.missing import NA_TOKENS, is_missing
 from stagehand.functions.numbers import DECIMAL, WHOLE, money, normalize_customer_id, whole_number
 from stagehand.operators.clean import drop_incomplete, normalize_name, null_tokens, require_non_empty
 from stagehand.operators.matching import match_first_in_first_out
+from stagehand.operators.merge import merge_rows, merged_rows
 from stagehand.operators.pairs import frequent_pairs
-from stagehand.operators.profile import column_counts, null_profile, preview, with_row_number
+from stagehand.operators.profile import null_profile, preview, with_row_number
 from stagehand.operators.purchases import (
     BUSINESS,
     distinct_lines,
@@ -24,11 +25,18 @@ from stagehand.operators.purchases import (
     is_counted_sale,
     with_values,
 )
-from stagehand.operators.typing import PURCHASE_LIVE, ColumnSpec, TableSpec, violations
+from stagehand.operators.typing import PURCHASE_LIVE, ColumnSpec, TableSpec, keep_valid, violations
 from stagehand.sources.files import read_table, write_parquet
-from stagehand.workspace import run_folder
+from stagehand.workspace import run_folder, unique_name
 
 ALL_COLUMNS = BUSINESS + ["source_file", "landed_at"]
+#: The live purchase table as raw rows must fit it: their dates are all written month first.
+US_PURCHASE = TableSpec(
+    tuple(
+        ColumnSpec(c.name, c.kind, c.max_length, c.precision, c.scale, c.default, timestamp_forms="us")
+        for c in PURCHASE_LIVE.columns
+    )
+)
 
 
 def _purchases(spark: SparkSession, source_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -318,28 +326,38 @@ def approx_top_stock_codes(spark: SparkSession, source_dir: str, share: float =
     return counts.where(F.col("approx_lines") >= F.lit(share * total))
 
 
-def dedupe_resent_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge re-sent files: each line appears as often as in the one file holding it most often.
+def merge_purchase_files(spark: SparkSession, table: str, landed: DataFrame) -> list[str]:
+    """Merge whole landed purchase files into ``table`` and return the invoice months whose partitions were rewritten.
+
+    The table keeps how often each file holds each line (``copies``). Merging files in any order, together, one at a time or again
+    gives the same table.
+    """
+    counts = landed.groupBy(*BUSINESS, "source_file").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies"))
+    # A file that is merged again brings the counts that it brought before.
+    same = lambda rows: rows.groupBy(*BUSINESS, "source_file").agg(F.min("landed_at").alias("landed_at"), F.max("copies").alias("copies"))
+    return merge_rows(spark, table, counts, format_month(parse_us_minute("invoice_date")), same)
+
+
+def lines_without_resent_copies(spark: SparkSession, table: str) -> DataFrame:
+    """The lines that ``merge_purchase_files`` keeps, each as often as in the one file that holds it most often.
 
     The copies carry the earliest-landed such file (equal times go to the smaller file name).
-    Per (line, file) counts, then per line the winning file; both aggregations pre-aggregate before
-    their shuffle, and the copies are re-created by ``explode`` where the line's group ends.
     """
-    per_file = _purchases(spark, source_dir).groupBy(*BUSINESS, "source_file").agg(
-        F.count(F.lit(1)).alias("c"), F.min("landed_at").alias("landed")
+    best = merged_rows(spark, table).groupBy(*BUSINESS).agg(
+        F.min(F.struct((-F.col("copies")).alias("fewer"), "landed_at", "source_file")).alias("w")
     )
-    best = per_file.groupBy(*BUSINESS).agg(
-        F.min_by(
-            F.struct("c", "source_file", "landed"),
-            F.struct((-F.col("c")).alias("neg_c"), "landed", "source_file"),
-        ).alias("w")
-    )
-    return best.select(
-        *BUSINESS,
-        F.col("w.source_file").alias("source_file"),
-        F.col("w.landed").alias("landed_at"),
-        F.explode(F.array_repeat(F.lit(0), F.col("w.c").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    copies = F.sequence(F.lit(1).cast("bigint"), -F.col("w.fewer"))
+    return best.select(*BUSINESS, "w.source_file", "w.landed_at", F.explode(copies).alias("_copy")).drop("_copy")
+
+
+def dedupe_resent_purchases(spark: SparkSession, source_dir: str, table: str | None = None) -> DataFrame:
+    """Purchase lines without those that a re-sent file repeats; repeats within one file stay.
+
+    All landed files are merged into ``table``, by default a new one.
+    """
+    table = table or f"{unique_name('purchases')}.landed_lines"
+    merge_purchase_files(spark, table, _purchases(spark, source_dir))
+    return lines_without_resent_copies(spark, table)
 
 
 def validate_purchase_types(spark: SparkSession, source_dir: str, quarantine_path: str | None = None) -> DataFrame:
@@ -348,14 +366,8 @@ def validate_purchase_types(spark: SparkSession, source_dir: str, quarantine_pat
     The failures are written to ``quarantine_path`` (Parquet) and read back. Numbering uses per-file
     offsets joined back by file, so no step ever sees all rows in one task.
     """
-    spec = TableSpec(
-        tuple(
-            ColumnSpec(c.name, c.kind, c.max_length, c.precision, c.scale, c.default, timestamp_forms="us")
-            for c in PURCHASE_LIVE.columns
-        )
-    )
     numbered = with_row_number(read_table(spark, source_dir, "user_purchase"))
-    bad = violations(numbered, spec, raw_names=BUSINESS, keep=["row_number"])
+    bad = violations(numbered, US_PURCHASE, raw_names=BUSINESS, keep=["row_number"])
     quarantine_path = quarantine_path or f"{run_folder(spark, 'validate_purchase_types')}/quarantine"
     write_parquet(bad, quarantine_path)
     return spark.read.parquet(quarantine_path).select("row_number", "column_name", "raw_value", "reason")
@@ -363,15 +375,7 @@ def validate_purchase_types(spark: SparkSession, source_dir: str, quarantine_pat
 
 def valid_purchase_rows(df: DataFrame) -> DataFrame:
     """Rows whose eight business fields all fit the live purchase table (the rows validation does not list)."""
-    from stagehand.operators.typing import keep_valid
-
-    spec = TableSpec(
-        tuple(
-            ColumnSpec(c.name, c.kind, c.max_length, c.precision, c.scale, c.default, timestamp_forms="us")
-            for c in PURCHASE_LIVE.columns
-        )
-    )
-    return keep_valid(df, spec, BUSINESS)
+    return keep_valid(df, US_PURCHASE, BUSINESS)
 
 
 def customer_behavior_metrics(spark: SparkSession, source_dir: str, keyword: str = "good") -> DataFrame:
@@ -400,8 +404,3 @@ def customer_behavior_metrics(spark: SparkSession, source_dir: str, keyword: str
         F.coalesce("has_purchases", F.lit(False)).alias("has_purchases"),
         F.coalesce("has_reviews", F.lit(False)).alias("has_reviews"),
     )
-
-
-def purchase_missing_counts(df: DataFrame) -> DataFrame:
-    """Missing-value counts (NULL or token) per business column of ``df``."""
-    return column_counts(df, {c: {"n_missing": is_missing(F.col(c))} for c in BUSINESS})

@@ -17,7 +17,7 @@ import time
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagehand.functions.dates import format_minute, parse_us_minute
@@ -100,6 +100,14 @@ class CleanedPurchases:
     path: str
 
 
+def can_be_cleaned() -> Column:
+    """Whether cleaning takes a row: a business field is missing, which drops it, or its date parses."""
+    missing = F.lit(False)
+    for c in BUSINESS:
+        missing |= is_missing(F.col(c), NA_TOKENS)
+    return missing | parse_us_minute("invoice_date").isNotNull()
+
+
 def clean_purchase_rows(raw: DataFrame) -> DataFrame:
     """Drop rows with a missing business field (NULL or a missing-value token); rewrite the date.
 
@@ -119,6 +127,7 @@ def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool =
     The raw row count comes from the Parquet footers of the input when it is a plain scan; the cleaned
     count and the missing-value profile come from the written file, as a reader of that file sees it.
     Rows are cleaned into a folder of this run first, so a refused value leaves the old output as it was.
+    Row counts and missing values per column go to the log.
     ``single_file`` writes one CSV file through one task, for small outputs.
     """
     spark = raw.sparkSession
@@ -132,7 +141,9 @@ def clean_purchases_to_csv(raw: DataFrame, output_path: str, single_file: bool =
         [("raw", n_raw, len(BUSINESS)), ("clean", n_clean, len(BUSINESS))], "stage string, n_rows bigint, n_columns int"
     )
     profile = column_counts(rows, {c: {"n_missing": is_missing(F.col(c))} for c in BUSINESS})
-    logging.getLogger(__name__).info("purchases cleaned: raw %d rows, clean %d rows, 8 columns", n_raw, n_clean)
+    counted = {r["column_name"]: r["n_missing"] for r in profile.collect()}
+    log = logging.getLogger(__name__)
+    log.info("purchases cleaned: raw %d rows, clean %d rows, %d columns; missing values: %s", n_raw, n_clean, len(BUSINESS), counted)
     return CleanedPurchases(rows, profile, shapes, output_path)
 
 
@@ -198,18 +209,23 @@ def load_known_customers(spark: SparkSession, source_dir: str, table: str | None
     return spark.table(table)
 
 
-def clean_and_refresh_purchases(
-    spark: SparkSession, source_dir: str, table: str | None = None, clean_path: str | None = None
-) -> DataFrame:
-    """Clean the raw purchases to CSV and refresh the live table straight from that file.
+def clean_and_refresh_rows(spark: SparkSession, raw: DataFrame, table: str, clean_path: str | None = None) -> int:
+    """Clean raw purchase rows to CSV and refresh ``table`` straight from that file; returns its number of rows.
 
-    If the cleaning or the load is rejected, the table keeps its previous rows and :class:`DataRejected` is raised.
+    If the cleaning or the load refuses a value, the table keeps its previous rows and :class:`DataRejected` is raised.
     """
-    table = table or f"{unique_name('purchases')}.user_purchase"
     clean_path = clean_path or f"{run_folder(spark, 'clean_and_refresh')}/cleaned_user_purchase"
     create_table(spark, table, PURCHASE_LIVE)
-    clean_purchases_to_csv(read_table(spark, source_dir, "user_purchase", BUSINESS), clean_path)
-    refresh_purchases_file(spark, clean_path, table)
+    clean_purchases_to_csv(raw, clean_path)
+    return refresh_purchases_file(spark, clean_path, table)
+
+
+def clean_and_refresh_purchases(
+    spark: SparkSession, source_dir: str, table: str | None = None, clean_path: str | None = None
+) -> DataFrame:
+    """The purchase table after ``clean_and_refresh_rows`` on the raw purchases of a folder."""
+    table = table or f"{unique_name('purchases')}.user_purchase"
+    clean_and_refresh_rows(spark, read_table(spark, source_dir, "user_purchase", BUSINESS), table, clean_path)
     return spark.table(table)
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from stagehand.operators import tables
 from stagehand.operators.tables import create_table, table_definition
 from stagehand.operators.typing import PURCHASE_LIVE
 from stagehand.plans import warehouse
@@ -63,6 +64,26 @@ def test_failed_refresh_keeps_old_rows(spark, scratch, bad):
     assert spark.table(table).count() == 4
 
 
+@pytest.mark.parametrize("step, left", [("version_folder", 4), ("point_at", 4), ("count", 2)])
+def test_refresh_stopped_midway_keeps_old_or_new_rows(spark, scratch, monkeypatch, step, left):
+    table = table_name()
+    warehouse.refresh_purchases_file(spark, land(spark, scratch, GOOD, "old.csv"), table)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        if step == "count":  # after the switch
+            patch.setattr(type(spark.table(table)), "count", stop)
+        else:
+            patch.setattr(tables, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            warehouse.refresh_purchases_file(spark, land(spark, scratch, GOOD[:2], "new.csv"), table)
+    assert len(spark.table(table).collect()) == left
+    assert warehouse.refresh_purchases_file(spark, land(spark, scratch, GOOD[:2], "again.csv"), table) == 2
+    assert tables.old_versions(spark, table)
+
+
 def test_wrong_field_count_is_rejected(spark, scratch):
     path = os.path.join(scratch, "short.csv")
     with open(path, "w") as f:
