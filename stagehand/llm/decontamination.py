@@ -3,6 +3,7 @@
 1. Every document is read in overlapping windows of three times an item's length. A window holds the item if the two
    have a long common subsequence of words, or a somewhat shorter one together with the item's answer, its closing
    words, in place.
+   Items of under eight words must occur whole.
 2. Few windows need that comparison. An item of ``m`` words that shares ``c`` of them with a window shares at least ``t``
    of its ``m - c + t`` rarest, so only windows with ``t`` of those are compared. This leaves out no window that
    would count, however common the item's words are.
@@ -26,7 +27,8 @@ from stagehand.llm.words import chunked
 ITEM_BLOCK = 2_000
 # A window is so many times as long as the item and starts at every multiple of the item's length.
 SPAN = 3
-LEAST_WORDS = 8
+#: Shorter items, such as "yes" or a name, are no evidence. Those below WHOLE_BELOW words count only word for word.
+LEAST_WORDS, WHOLE_BELOW = 3, 8
 LONG, SHORT, ANSWER_WORDS = 0.7, 0.55, 5
 # The share of the words an item must have in common with a window that is asked of its rarest words.
 RARE_SHARE = 0.4
@@ -94,7 +96,7 @@ def build_index(items: pd.DataFrame, docs: DataFrame) -> Index | None:
     frequencies = document_frequencies(docs, vocabulary)
     least, pairs = [], []
     for item, words in enumerate(texts):
-        shared = int(np.ceil(SHORT * len(words) - 1e-9))
+        shared = int(np.ceil(SHORT * len(words) - 1e-9)) if len(words) >= WHOLE_BELOW else len(words)
         least.append(int(np.ceil(RARE_SHARE * shared)))
         terms = np.searchsorted(vocabulary, words)
         rarest = terms[np.lexsort((terms, frequencies[terms]))][: len(words) - shared + least[-1]]
@@ -130,6 +132,8 @@ def _candidates(words: np.ndarray, index: Index) -> list[tuple[int, int]]:
 
 def _overlap(window: np.ndarray, item: np.ndarray) -> float:
     """The share of the item's words found in order in a window, or 0 if that is too little."""
+    if len(item) < WHOLE_BELOW:
+        return float(any((window[k : k + len(item)] == item).all() for k in np.flatnonzero(window[: len(window) - len(item) + 1] == item[0])))
     # Few words in common rule out a long subsequence without looking at their order.
     own = set(item.tolist())
     if len(own.intersection(window.tolist())) < SHORT * len(item) - (len(item) - len(own)):
@@ -145,8 +149,9 @@ def _overlap(window: np.ndarray, item: np.ndarray) -> float:
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``overlap`` (0 to 1) for each document that holds a benchmark item.
 
-    ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. Items of under eight words
-    are no evidence and are not searched. A NULL text holds nothing; without items the result is empty.
+    ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and ``text``. Items of under eight
+    words must occur word for word; those of one or two are no evidence and are not searched. A NULL text holds nothing; without
+    items the result is empty. Repeated rows of either table repeat their results.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     names = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {benchmark.schema['item_id'].dataType.simpleString()}, overlap double"

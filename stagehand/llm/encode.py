@@ -14,8 +14,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-# Entries kept per worker before the memory starts afresh: about 300 MB.
-MAX_REMEMBERED = 1_500_000
+# Pieces kept per worker before the memory starts afresh: about 150 MB.
+MAX_REMEMBERED = 700_000
 _LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
 _SYMBOLS = ".,;:!?*#$%&|<>()[]{}\"-_=+/\\~^@"
 
@@ -41,25 +41,34 @@ class PieceEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {}
+        # Ids of pieces after a space, None for those that must not be encoded alone, and of the few parts without one.
         self._after_space: dict[str, bytes | None] = {}
+        self._bare: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
         regular = {p: _atoms(p) for p in pieces if p and not p[0].isspace() and not p[-1].isspace()}
-        new = list({a for atoms in regular.values() for a in atoms}.difference(self._known))
-        self._known.update(zip(new, self._encode(new), strict=True))
+        new = list({a for atoms in regular.values() for a in atoms if self._recall(a) is None})
+        for atom, ids in zip(new, self._encode(new), strict=True):
+            if atom[0] == " " and len(atom) > 1:
+                self._after_space[atom[1:]] = ids
+            else:
+                self._bare[atom] = ids
         for piece in pieces:
             atoms = regular.get(piece)
-            self._after_space[piece] = b"".join([self._known[a] for a in atoms]) if atoms else None
+            if atoms is None or len(atoms) > 1:
+                self._after_space[piece] = b"".join([self._recall(a) for a in atoms]) if atoms else None
+
+    def _recall(self, atom: str) -> bytes | None:
+        return self._after_space.get(atom[1:]) if atom[0] == " " and len(atom) > 1 else self._bare.get(atom)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. An empty text has none."""
-        if len(self._known) + len(self._after_space) > MAX_REMEMBERED:
-            self._known.clear()
+        if len(self._after_space) + len(self._bare) > MAX_REMEMBERED:
             self._after_space.clear()
+            self._bare.clear()
         split = [t.split(" ") for t in texts]
         # difference() looks each piece up; the minus sign would walk through all that is remembered.
         self._learn(set().union(*(pieces[1:] for pieces in split)).difference(self._after_space))

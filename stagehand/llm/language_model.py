@@ -28,6 +28,7 @@ BLOCK_BYTES = 8_000_000
 PRIOR_BYTES = 200
 # Highest ordinary score: upper quartile + FENCE * (interquartile range, at least LEAST_SPREAD).
 FENCE, LEAST_SPREAD = 4.0, 0.05
+MOST_LANGUAGES = 10_000
 _PAD = b"\n" * (ORDER - 1)
 _NO_ID = np.iinfo(np.int64).min
 
@@ -99,15 +100,18 @@ def _discounts(counts: DataFrame) -> dict[int, list[float]]:
 
 def probabilities(wanted: DataFrame, counts: DataFrame) -> DataFrame:
     """``gram`` and ``p``, the chance of its last byte after the others, for each distinct ``gram`` in ``wanted``."""
+    # The n-grams of each level are the endings of those above it, of which there are ever fewer.
+    asked_at = {ORDER: stored(wanted.select("gram").distinct(), "asked_grams")}
+    for size in range(ORDER - 1, 0, -1):
+        ending = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1))
+        asked_at[size] = stored(asked_at[size + 1].select(ending.alias("gram")).distinct(), "asked_grams")
     lower = None
     for level, (one, two, more) in sorted(_discounts(counts).items()):
         here = counts.where(F.col("level") == level).select("gram", "n")
         discount = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
         context: Column = F.shiftright("gram", 8)
         contexts = here.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(discount).alias("left"))
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * level) - 1))
-        asked = wanted.select(suffix.alias("gram")).distinct() if level < ORDER else wanted
-        asked = asked.withColumn("context", context).join(here.withColumn("own", F.col("n") - discount).drop("n"), "gram", "left").join(contexts, "context", "left")
+        asked = asked_at[level].withColumn("context", context).join(here.withColumn("own", F.col("n") - discount).drop("n"), "gram", "left").join(contexts, "context", "left")
         if lower is None:
             rest = F.lit(1 / 256)
         else:
@@ -149,7 +153,7 @@ def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
         return pd.DataFrame({"doc_id": row["ids"], "lang": row["langs"], "n_bytes": sizes - len(_PAD), "bits": bits})
 
     asked = stored(texts.mapInPandas(ask, "block long, gram long"), "gram_requests")
-    answers = asked.join(probabilities(asked.select("gram").distinct(), counts), "gram")
+    answers = asked.join(probabilities(asked, counts), "gram")
     wrapped = texts.mapInPandas(wrap, "block long, ids array<long>, langs array<string>, sizes array<int>, data binary")
     return wrapped.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, "doc_id long, lang string, n_bytes long, bits double")
 
@@ -171,8 +175,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return rows.agg(mid.alias("usual"), (high + FENCE * F.greatest(high - low, F.lit(LEAST_SPREAD))).alias("highest"))
 
     overall = limits(known).first()
-    own = limits(known.groupBy("lang"))
-    judged = scores.join(own, "lang", "left")
+    own = stored(limits(known.groupBy("lang")), "language_limits")
+    # A row for each language; a wrong column with a value for each document would not fit into every task's memory.
+    judged = scores.join(F.broadcast(own) if own.count() <= MOST_LANGUAGES else own, "lang", "left")
     usual, highest = (F.coalesce(c, F.lit(overall[c]).cast("double")) for c in ("usual", "highest"))
     drawn = (F.col("bits") + PRIOR_BYTES * usual) / (F.col("n_bytes") + PRIOR_BYTES)
     return judged.select(

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 THRESHOLD = 0.1
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|noscript|svg|iframe|select|head(?=>))\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|noscript|svg|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    # After an equals sign comes a value: quoted, or up to the next space, and then quotes in it mean nothing.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*+)?+|[^<>=])*+)>|<[!?][^>]*>",
     re.S | re.I,
 )
 _NAMED = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)

@@ -103,17 +103,31 @@ def _ip(value: Column, key: str) -> Column:
     return F.array_join(new.cast("array<string>"), ".")
 
 
+def _other_day(day: Column, key: str) -> Column:
+    """A day number permuted among those of its 28 years."""
+    within = F.pmod(day, F.lit(_ERA_DAYS))
+    pair = F.array(F.floor(within / _ERA_SIDES[1]).cast("int"), (within % _ERA_SIDES[1]).cast("int"))
+    new = permuted(pair, F.array(*map(F.lit, _ERA_SIDES)), F.lit(f"{key}|date"))
+    return bind(new, lambda n: (day - within + F.get(n, F.lit(0)) * _ERA_SIDES[1] + F.get(n, F.lit(1))).cast("int"))
+
+
+def _late_day(day: Column, key: str) -> Column:
+    """A day after the 12th of a month permuted among such days: the permutation is repeated until it meets one."""
+    late = lambda now: F.dayofmonth(F.date_from_unix_date(now)) > 12
+    # Four in ten days are early ones, so a hundred turns always suffice.
+    return F.aggregate(F.sequence(F.lit(1), F.lit(100)), _other_day(day, key), lambda now, _: F.when(late(now), now).otherwise(_other_day(now, key)))
+
+
 def _date(value: Column, key: str) -> Column:
-    """Another day of the same 28 years, written alike; text that is no real date stays."""
+    """Another day of the same 28 years, written alike; text that is no real date stays.
+
+    A date that can only be read with the day first becomes one of that kind, so it never meets a date with the month first.
+    """
     out = value
     # Later formats win: with slashes the month comes first where that is a date.
     for form in ("d.M.yyyy", "M.d.yyyy", "d/M/yyyy", "M/d/yyyy", "yyyy-MM-dd"):
         day = F.unix_date(F.try_to_date(value, form))
-        within = F.pmod(day, F.lit(_ERA_DAYS))
-        pair = F.array(F.floor(within / _ERA_SIDES[1]).cast("int"), within % _ERA_SIDES[1])
-        new = permuted(pair, F.array(*map(F.lit, _ERA_SIDES)), F.lit(f"{key}|date"))
-        offset = bind(new, lambda n: F.get(n, F.lit(0)) * _ERA_SIDES[1] + F.get(n, F.lit(1)))
-        moved = F.date_from_unix_date(day - within + offset)
+        moved = F.date_from_unix_date(bind(day, lambda d: _late_day(d, key) if form[0] == "d" else _other_day(d, key)))
         padded = F.date_format(moved, form.replace("d", "dd", 1).replace("M", "MM", 1) if form[0] != "y" else form)
         short = F.date_format(moved, form)
         out = F.when(day.isNotNull(), F.when(value.rlike(r"^\d\d.\d\d\D"), padded).otherwise(short)).otherwise(out)
@@ -124,8 +138,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_personal``, the number of values.
 
     ``key`` is the secret of the permutation; the same key gives the same pseudonyms. A NULL text stays
-    NULL with a count of 0. Rows and other columns stay as they are.
+    NULL with a count of 0. Rows and other columns stay as they are, but for one named ``n_personal``, which is replaced.
     """
+    personal = "_personal"
+    while personal in docs.columns:
+        personal += "_"
     found = F.when(F.col("text").rlike(_HINT) & F.col("text").rlike(PERSONAL), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
 
     def renamed(value: Column) -> Column:
@@ -133,10 +150,10 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
         return F.when(value.contains("@"), _email(value, key)).otherwise(other.otherwise(_number(value, key)))
 
     between = F.split("text", PERSONAL)
-    whole = F.flatten(F.zip_with(between, F.transform("_personal", renamed), lambda a, b: F.array(a, b)))
+    whole = F.flatten(F.zip_with(between, F.transform(personal, renamed), lambda a, b: F.array(a, b)))
     return (
-        docs.withColumn("_personal", found)
-        .withColumn("text", F.when(F.col("_personal").isNotNull(), F.array_join(whole, "")).otherwise(F.col("text")))
-        .withColumn("n_personal", F.coalesce(F.size("_personal"), F.lit(0)))
-        .drop("_personal")
+        docs.withColumn(personal, found)
+        .withColumn("text", F.when(F.col(personal).isNotNull(), F.array_join(whole, "")).otherwise(F.col("text")))
+        .withColumn("n_personal", F.coalesce(F.size(personal), F.lit(0)))
+        .drop(personal)
     )
