@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from stagehand.llm.store import stored
 
 ORDER = 5
-BLOCK_BYTES = 8_000_000
+# Larger blocks ask for fewer n-grams in all, as each asks once for what its texts share.
+BLOCK_BYTES = 16_000_000
+PART_BYTES = 1_000_000
 # A text is drawn towards its language's usual score as if this many bytes of usual text followed it.
 PRIOR_BYTES = 200
 # Highest ordinary score: upper quartile + FENCE * (interquartile range, at least LEAST_SPREAD).
@@ -35,11 +37,12 @@ _NO_ID = np.iinfo(np.int64).min
 
 def _grams(data: bytes) -> np.ndarray:
     """The n-gram that ends at each byte from the ``ORDER``-th on, as a number of ``ORDER`` bytes."""
-    codes = np.frombuffer(data, np.uint8).astype(np.int64)
+    codes = np.frombuffer(data, np.uint8)
     n = len(codes) - ORDER + 1
     grams = np.zeros(max(0, n), np.int64)
     for k in range(ORDER):
-        grams = (grams << 8) | codes[k : k + n]
+        grams <<= 8
+        grams |= codes[k : k + n]
     return grams
 
 
@@ -143,13 +146,19 @@ def score_texts(docs: DataFrame, counts: DataFrame) -> DataFrame:
         answers = answers.sort_values("gram")
         known, cost = answers["gram"].to_numpy(), -np.log2(answers["p"].to_numpy())
         row = texts.iloc[0]
-        grams, sizes = _grams(zlib.decompress(row["data"])), np.asarray(row["sizes"], np.int64)
-        at = np.searchsorted(known, grams)
-        if len(grams) and (at[-1] >= len(known) or (known[np.minimum(at, len(known) - 1)] != grams).any()):
-            raise RuntimeError("the documents came in other partitions when they were read again; store them first")
-        total = np.concatenate([[0.0], np.cumsum(cost[at])])
-        ends = np.cumsum(sizes) - len(_PAD)
-        bits = total[ends] - total[ends - sizes + len(_PAD)]
+        data, sizes = zlib.decompress(row["data"]), np.asarray(row["sizes"], np.int64)
+        ends = np.cumsum(sizes)
+        bits = np.zeros(len(sizes))
+        # The texts' n-grams take many times their memory, so a few texts are scored at a time.
+        for part in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(ends // PART_BYTES)) + 1):
+            start = ends[part[0]] - sizes[part[0]]
+            grams = _grams(data[start : ends[part[-1]]])
+            at = np.searchsorted(known, grams)
+            if len(grams) and (at.max() >= len(known) or (known[at] != grams).any()):
+                raise RuntimeError("the documents came in other partitions when they were read again; store them first")
+            total = np.concatenate([[0.0], np.cumsum(cost[at])])
+            last = ends[part] - start - len(_PAD)
+            bits[part] = total[last] - total[last - sizes[part] + len(_PAD)]
         return pd.DataFrame({"doc_id": row["ids"], "lang": row["langs"], "n_bytes": sizes - len(_PAD), "bits": bits})
 
     asked = stored(texts.mapInPandas(ask, "block long, gram long"), "gram_requests")
