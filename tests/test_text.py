@@ -1,9 +1,12 @@
 """Tokens, stop words and keyword flags on hand-written reviews (invented for the tests)."""
 
+import datetime as dt
+
 from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
 from stagehand.functions.text import keyword_flag, remove_stop_words, token_match_flag, tokenize
+from stagehand.plans import reviews
 
 CASES = [
     ("a good good film", ["a", "good", "good", "film"], ["good", "good", "film"], 1),
@@ -50,3 +53,13 @@ def test_token_flag_differs_from_substring_flag(spark):
     df = spark.createDataFrame([("goodbye",), ("Good film",), ("good,",), ("very good",)], "t string")
     got = [(r.s, r.k) for r in df.select(keyword_flag("t").alias("s"), token_match_flag("t").alias("k")).collect()]
     assert got == [(1, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_stamps_are_one_time_for_all_rows(spark, odd):
+    given = dt.datetime(2024, 3, 10, 2, 30)
+    rows = reviews.stamp_reviews_run_time(spark, odd, given)
+    n = spark.read.parquet(f"{odd}/movie_review.parquet").count()
+    assert rows.count() == n and rows.select("insert_date").distinct().count() == 1
+    now = reviews.stamp_reviews_current_time(spark, odd)
+    stamps = now.select("insert_date").distinct().collect()
+    assert now.count() == n and len(stamps) == 1 and stamps[0][0] is not None
