@@ -30,7 +30,7 @@ TABLE_JOBS = {
             "review_tokens", "review_content_tokens", "reviews_with_keyword", "review_flag_token_mismatch",
             "review_text_quality", "customer_review_summary", "dedupe_reviews", "stamp_reviews_run_time",
             "stamp_reviews_current_time", "approx_review_length_quantiles", "keyword_flag_vs_labels",
-            "reviews_csv_round_trip", "review_near_duplicate_groups", "review_sentiment_model",
+            "reviews_csv_round_trip", "review_keyword_candidates", "review_near_duplicate_groups", "review_sentiment_model",
         ]),
         (purchases, [
             "normalize_invoice_dates", "purchases_with_customer", "drop_incomplete_purchases",
@@ -39,9 +39,10 @@ TABLE_JOBS = {
             "duplicate_purchase_rows", "late_purchase_rows", "invoice_totals", "top_stock_codes",
             "stock_description_variants", "approx_distinct_customers_by_country", "approx_unit_price_quantiles",
             "approx_top_stock_codes", "dedupe_resent_purchases", "validate_purchase_types",
+            "match_returns_to_purchases", "products_bought_together", "customer_cohort_retention",
         ]),
         (warehouse, ["clean_purchases", "load_known_customers", "clean_and_refresh_purchases"]),
-        (loans, ["loan_summary_by_county", "loan_null_profile"]),
+        (loans, ["loan_summary_by_county", "loan_null_profile", "denials_with_weaker_approvals"]),
         (charts, ["validate_chart_types", "latest_chart_by_month", "chart_song_history"]),
         (inputs, ["table_row_counts"]),
     )
