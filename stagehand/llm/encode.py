@@ -8,32 +8,16 @@ once per Python worker; texts with runs of white space go through the tokenizer
 
 from __future__ import annotations
 
-import re
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
-# Pieces kept per worker before the memory starts afresh: about 150 MB.
+# Pieces kept per worker: about 150 MB. When half as many are new, those not met since the last time are dropped.
 MAX_REMEMBERED = 700_000
-_LINE_BREAK = re.compile(r"(?<=\S)\n(?=\S)")
-_SYMBOLS = ".,;:!?*#$%&|<>()[]{}\"-_=+/\\~^@"
-
-
-def _atoms(piece: str) -> list[str]:
-    """Parts of ``piece``, after a space, that the tokenizer always keeps apart: lines, and symbols after a letter."""
-    if piece.isalpha():
-        return [f" {piece}"]
-    atoms: list[str] = []
-    for part in _LINE_BREAK.split(f" {piece}") if "\n" in piece else [f" {piece}"]:
-        if atoms:
-            atoms.append("\n")
-        stem = part.rstrip(_SYMBOLS)
-        if stem and stem != part and stem[-1].isalpha():
-            atoms += [stem, part[len(stem) :]]
-        else:
-            atoms.append(part)
-    return atoms
+# New pieces go through the tokenizer many at a time, with this control character between them.
+MARK, PIECES_A_CALL = "\x01", 64
 
 
 class PieceEncoder:
@@ -41,41 +25,44 @@ class PieceEncoder:
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        # Ids of pieces after a space, None for those that must not be encoded alone, and of the few parts without one.
-        self._after_space: dict[str, bytes | None] = {}
-        self._bare: dict[str, bytes] = {}
+        self._mark = self._encode([f" {MARK}"])[0]
+        # Ids of pieces after a space, None for those that must not be encoded alone; and what was known before these.
+        self._known: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, pieces: set[str]) -> None:
-        regular = {p: _atoms(p) for p in pieces if p and not p[0].isspace() and not p[-1].isspace()}
-        new = list({a for atoms in regular.values() for a in atoms if self._recall(a) is None})
-        for atom, ids in zip(new, self._encode(new), strict=True):
-            if atom[0] == " " and len(atom) > 1:
-                self._after_space[atom[1:]] = ids
+        again = pieces & self._older.keys()
+        self._known.update({p: self._older[p] for p in again})
+        whole, alone = [], []
+        for piece in pieces - again:
+            if not piece or piece[0].isspace() or piece[-1].isspace():
+                self._known[piece] = None
             else:
-                self._bare[atom] = ids
-        for piece in pieces:
-            atoms = regular.get(piece)
-            if atoms is None or len(atoms) > 1:
-                self._after_space[piece] = b"".join([self._recall(a) for a in atoms]) if atoms else None
-
-    def _recall(self, atom: str) -> bytes | None:
-        return self._after_space.get(atom[1:]) if atom[0] == " " and len(atom) > 1 else self._bare.get(atom)
+                (alone if MARK in piece else whole).append(piece)
+        self._known.update(zip(alone, self._encode([f" {p}" for p in alone]), strict=True))
+        calls = [whole[k : k + PIECES_A_CALL] for k in range(0, len(whole), PIECES_A_CALL)]
+        joined = self._encode([f" {f' {MARK} '.join(call)} {MARK}" for call in calls])
+        for call, ids in zip(calls, joined, strict=True):
+            marks = np.flatnonzero(np.frombuffer(ids, np.uint32) == np.frombuffer(self._mark, np.uint32)[-1])
+            start = 0
+            for piece, end in zip(call, (4 * marks + 4).tolist(), strict=True):
+                self._known[piece] = ids[start : end - len(self._mark)]
+                start = end
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. An empty text has none."""
-        if len(self._after_space) + len(self._bare) > MAX_REMEMBERED:
-            self._after_space.clear()
-            self._bare.clear()
+        if len(self._known) > MAX_REMEMBERED // 2:
+            self._known, self._older = {}, self._known
         split = [t.split(" ") for t in texts]
         # difference() looks each piece up; the minus sign would walk through all that is remembered.
-        self._learn(set().union(*(pieces[1:] for pieces in split)).difference(self._after_space))
+        self._learn(set().union(*(pieces[1:] for pieces in split)).difference(self._known))
         first = self._encode([p[0] for p in split])
         out = []
         for text, pieces, head in zip(texts, split, first, strict=True):
-            ids = [self._after_space[p] for p in pieces[1:]]
+            ids = [self._known[p] for p in pieces[1:]]
             # A piece that is empty or meets other white space: the tokenizer must see the text whole.
             if pieces[0][-1:].isspace() or (ids and not pieces[0]) or None in ids:
                 out += self._encode([text])
