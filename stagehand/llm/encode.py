@@ -56,18 +56,21 @@ class PieceEncoder:
         """The ids of each text. An empty text has none."""
         if len(self._known) > MAX_REMEMBERED // 2:
             self._known, self._older = {}, self._known
-        split = [t.split(" ") for t in texts]
+        heads, rests = [], []
+        for text in texts:
+            head, *rest = text.split(" ")
+            heads.append(head)
+            rests.append(rest)
         # difference() looks each piece up; the minus sign would walk through all that is remembered.
-        self._learn(set().union(*(pieces[1:] for pieces in split)).difference(self._known))
-        first = self._encode([p[0] for p in split])
-        out = []
-        for text, pieces, head in zip(texts, split, first, strict=True):
-            ids = [self._known[p] for p in pieces[1:]]
+        self._learn(set().union(*rests).difference(self._known))
+        out, recall = [], self._known.__getitem__
+        for text, head, rest, first in zip(texts, heads, rests, self._encode(heads), strict=True):
+            ids = list(map(recall, rest))
             # A piece that is empty or meets other white space: the tokenizer must see the text whole.
-            if pieces[0][-1:].isspace() or (ids and not pieces[0]) or None in ids:
+            if head[-1:].isspace() or (ids and not head) or None in ids:
                 out += self._encode([text])
             else:
-                out.append(head + b"".join(ids))
+                out.append(first + b"".join(ids))
         return out
 
 
