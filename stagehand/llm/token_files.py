@@ -78,11 +78,12 @@ def _widths(deltas: np.ndarray) -> np.ndarray:
 def encode_file(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """The bytes of a file with these documents; ``ids`` holds their ids end to end."""
     n_blocks = -(-len(ids) // BLOCK)
-    padded = np.pad(ids.astype(np.uint32), (0, n_blocks * BLOCK - len(ids)), mode="edge" if len(ids) else "constant")
-    rows = padded.reshape(n_blocks, BLOCK)
-    least = rows.min(axis=1) if n_blocks else np.zeros(0, np.uint32)
-    deltas = rows - least[:, None]
-    widths = _widths(deltas)
+    deltas = np.full(n_blocks * BLOCK, ids[-1] if len(ids) else 0, np.uint32)
+    deltas[: len(ids)] = ids
+    deltas = deltas.reshape(n_blocks, BLOCK)
+    least = deltas.min(axis=1)
+    deltas -= least[:, None]
+    widths = np.concatenate([_widths(part) for part in np.array_split(deltas, n_blocks // 64 + 1)])
     data: list[bytes] = [b""] * n_blocks
     exceptions = np.zeros(n_blocks, np.uint16)
     for width in np.unique(widths):
@@ -162,8 +163,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
         part, number, held, n_held = TaskContext.get().partitionId(), 0, [], 0
 
         def flush() -> pd.DataFrame:
+            doc_ids, lengths = np.array([i for i, _ in held], np.int64), np.array([len(x) // 4 for _, x in held])
             ids = np.frombuffer(b"".join([x for _, x in held]), "<u4")
-            content = encode_file(np.array([i for i, _ in held], np.int64), np.array([len(x) // 4 for _, x in held]), ids)
+            held.clear()
+            content = encode_file(doc_ids, lengths, ids)
             name = _write(target, f"part-{part:06d}-{number:06d}.ids", content)
             return pd.DataFrame({"file": [name], "n_ids": [len(ids)]})
 
@@ -175,7 +178,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
                     n_held += len(ids) // 4 + 1
                     if n_held >= FILE_IDS:
                         yield flush()
-                        number, held, n_held = number + 1, [], 0
+                        number, n_held = number + 1, 0
         if held:
             yield flush()
 
