@@ -8,6 +8,7 @@ once per Python worker; texts with runs of white space go through the tokenizer
 
 from __future__ import annotations
 
+import os
 from array import array
 from functools import lru_cache
 
@@ -76,5 +77,6 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for the tokenizer file at ``path``."""
+    """The worker's encoder for the tokenizer file at ``path``. Spark runs a task for each core, so it starts no threads of its own."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(path)

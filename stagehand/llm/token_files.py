@@ -32,7 +32,7 @@ from stagehand.workspace import run_folder
 
 BLOCK = 4096
 PERCENTILES = (0.75, 0.9, 0.95, 0.98, 1.0)
-FILE_IDS = 8_000_000
+FILE_IDS = 4_000_000
 _HEADER = struct.Struct("<4s4Q")
 _MAGIC = b"SHT1"
 # Stands for a document without an id, which sorts first.
@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     """Write the ids of every text, each followed by ``end_id``; return the folder and its file list.
 
     ``docs`` has ``doc_id`` (whole numbers) and ``text``. Tasks sort ranges of document ids and write files of about
-    eight million ids, so names in ascending order hold documents in ascending order. A NULL text counts
+    four million ids, so names in ascending order hold documents in ascending order. A NULL text counts
     as empty; documents without an id come first; documents that share an id are all written. The file
     list has ``file``, ``n_ids`` and ``start``, the number of ids in the files before it.
     """
