@@ -5,7 +5,8 @@ naive Bayes. The classifier is a logistic regression whose features, the presenc
 scaled by these ratios, so that strong evidence needs little weight and chance occurrences stay weak. Character n-grams
 also catch inflected and misspelled words.
 
-The classifier is small and learns from a bounded sample of labelled texts; scoring reads every text whole.
+The classifier is small: it learns from about ``SAMPLE_TEXTS`` labelled texts and uses the ``FEATURES`` n-grams whose ratios are
+the most certain. Scoring reads every text whole.
 """
 
 from __future__ import annotations
