@@ -247,3 +247,11 @@ def test_toxicity_on_held_out_texts(spark):
     labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(100)], "doc_id long, toxic int")
     rows = toxicity.score(documents(spark, texts), toxicity.train(documents(spark, texts), labels)).orderBy("doc_id").collect()
     assert all((r["score"] >= 0.5) == (r["doc_id"] % 3 == 0) for r in rows[100:150]) and 0 <= rows[150]["score"] < 0.5
+
+
+def test_a_passage_is_common_whichever_texts_hold_it(spark):
+    notice, holds = "one notice that many texts share", F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) >= 900_000
+    docs = spark.range(24_000).toDF("doc_id").withColumn("text", F.when(holds, notice).otherwise(F.concat(F.lit("text number "), "doc_id")))
+    common = near_duplicates.common_places(docs)
+    shingles = next(near_duplicates._sets([notice]))
+    assert common[near_duplicates._place(shingles)].all() and common.sum() == len(shingles)
