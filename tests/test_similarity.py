@@ -2,10 +2,11 @@
 
 import itertools
 import os
+import random
 import re
 import uuid
 
-from stagehand.operators.similarity import connected_components
+from stagehand.operators.similarity import candidate_pairs, connected_components
 from stagehand.plans.reviews import review_near_duplicate_groups
 
 WS = "[ \t\n\x0b\f\r]"
@@ -69,3 +70,10 @@ def test_components_of_a_long_chain(spark):
     labels = {r.node: r.label for r in connected_components(edges).collect()}
     assert set(labels[f"n{i:03d}"] for i in range(41)) == {"n000"}
     assert labels["x"] == labels["y"] == "x"
+
+
+def test_sets_of_common_words_are_rarely_compared(spark):
+    draw = random.Random(4)
+    rows = [(k, [f"w{x}" for x in draw.sample(range(120), 30)], 30) for k in range(300)]
+    sets = spark.createDataFrame(rows, "set bigint, tokens array<string>, size int")
+    assert candidate_pairs(sets, 4, 5).count() < 50  # of 44,850 pairs
