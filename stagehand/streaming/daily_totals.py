@@ -82,7 +82,8 @@ def run_daily_totals(
         lines = countable_lines(batch).persist()
         fresh = new_lines(lines, _read_or_none(spark, lines_dir), batch_id).persist()
         try:
-            fresh.write.mode("overwrite").partitionBy("invoice_day").parquet(batch_path(lines_dir, batch_id))
+            # A day's lines are written together, or each task would add a small file to every day.
+            fresh.hint("rebalance", "invoice_day").write.mode("overwrite").partitionBy("invoice_day").parquet(batch_path(lines_dir, batch_id))
             day_deltas(fresh).write.mode("overwrite").parquet(batch_path(deltas_dir, batch_id))
         finally:
             fresh.unpersist()
