@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stagehand.llm.store import stored
+
 # Words are runs of letters, digits and apostrophes; everything else separates them.
 WORD_SPLIT = r"[^\p{L}\p{N}']+"
 
@@ -32,11 +34,15 @@ def words_of(text) -> F.Column:
 def document_words(texts: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, words): the distinct words over all texts of each id.
 
-    Words are exploded and de-duplicated per id before they are gathered, so what one id collects is
-    bounded by the vocabulary, however many texts or copies the id has.
+    The words of an id with one text stay in their row. Those of other ids are exploded and de-duplicated before they are
+    gathered, so what one id collects is bounded by the vocabulary, however many texts or copies the id has.
     """
-    pairs = texts.select(id_col, F.explode(words_of(text_col)).alias("word")).distinct()
-    return pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("word")).alias("words"))
+    several = texts.groupBy(F.col(id_col).alias("_id")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_id")
+    same = F.col(id_col).eqNullSafe(F.col("_id"))
+    single = texts.join(several, same, "left_anti").select(id_col, F.array_sort(F.array_distinct(words_of(text_col))).alias("words"))
+    pairs = texts.join(several, same, "left_semi").select(id_col, F.explode(words_of(text_col)).alias("word")).distinct()
+    gathered = pairs.groupBy(id_col).agg(F.array_sort(F.collect_list("word")).alias("words"))
+    return single.where(F.size("words") > 0).unionByName(gathered)
 
 
 def text_pipeline(num_features: int = 1 << 16, reg: float = 0.1, max_iter: int = 50) -> Pipeline:
@@ -71,9 +77,11 @@ def score_out_of_fold(docs: DataFrame, labels: DataFrame, id_col: str, folds: in
 
     ``labels`` has (id, label). Returns scores with ``p_positive`` and ``predicted`` (p >= 0.5).
     """
+    # Stored, as each fold reads them, and the scores do once more when they are used.
+    docs = stored(docs, "document_words")
     fold = F.pmod(F.xxhash64(F.col(id_col)), F.lit(folds))
     labelled = docs.join(labels, id_col).withColumn("fold", fold).withColumn("label", F.col("label").cast("double"))
-    labelled = labelled.persist()
+    labelled = stored(labelled, "labelled_words")
     counts = labelled.groupBy("fold", "label").count().collect()
     parts = []
 
@@ -96,5 +104,4 @@ def score_out_of_fold(docs: DataFrame, labels: DataFrame, id_col: str, folds: in
     acc_row = scored.where(F.col("label").isNotNull()).agg(
         F.avg((F.col("predicted") == F.col("label").cast("int")).cast("double")).alias("acc")
     ).first()
-    labelled.unpersist()
     return Scored(scored.select(id_col, "p_positive", "predicted"), acc_row["acc"], sum(row["count"] for row in counts), full)

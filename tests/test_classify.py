@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from stagehand.operators.classify import score_out_of_fold
+from stagehand.operators.classify import document_words, score_out_of_fold
 from stagehand.plans.reviews import train_review_sentiment
 
 # Invented reviews: positive and negative words with noise, made up for the test.
@@ -54,3 +54,11 @@ def test_few_or_equal_labels(spark, labels, expected):
     scored = score_out_of_fold(docs, spark.createDataFrame(labels, "id long, label int"), "id")
     assert [r.p_positive for r in scored.scores.orderBy("id").collect()] == expected
     assert scored.model is None and scored.n_labelled == len(labels)
+
+
+def test_scores_read_stored_words(spark):
+    texts = spark.createDataFrame([(1, "Good good film"), (2, "a dull plot"), (2, "dull music"), (3, "..."), (4, "good")], "id int, text string")
+    words = document_words(texts, "id", "text")
+    assert {r.id: r.words for r in words.collect()} == {1: ["film", "good"], 2: ["a", "dull", "music", "plot"], 4: ["good"]}
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "id int, label int")
+    assert "Generate" not in score_out_of_fold(words, labels, "id", 2).scores._jdf.queryExecution().optimizedPlan().toString()
