@@ -6,8 +6,10 @@ import uuid
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stagehand.plans.reviews import scan_reviews_infer_file
+from stagehand.sources import files
 from stagehand.sources.delimited import read_delimited_text, write_delimited_text
 from stagehand.sources.files import read_csv, read_csv_positional, write_csv
 
@@ -62,3 +64,12 @@ def test_review_id_types_are_inferred_and_the_text_is_not(spark, scratch):
     read = scan_reviews_infer_file(spark, f"{scratch}/reviews")
     assert read.dtypes == [("cid", "bigint"), ("review_str", "string"), ("id_review", "string")]
     assert sorted(read.collect(), key=lambda r: r["id_review"]) == [(9007199254740993, "007", "r1"), (None, "1.50", "r2")]
+
+
+def test_large_csv_parts_become_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(files, "FILE_RECORDS", 10)
+    rows = spark.range(35).select(F.concat(F.lit("line\n"), "id").alias("text")).coalesce(1)
+    for single, n in ((False, 4), (True, 1)):
+        files.write_csv(rows, f"{scratch}/{n}", single_file=single)
+        assert len([f for f in os.listdir(f"{scratch}/{n}") if f.endswith(".csv")]) == n
+        assert sorted(files.read_csv(spark, f"{scratch}/{n}").collect()) == sorted(rows.collect())
