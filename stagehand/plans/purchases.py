@@ -335,7 +335,7 @@ def merge_purchase_files(spark: SparkSession, table: str, landed: DataFrame) ->
     counts = landed.groupBy(*BUSINESS, "source_file").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("copies"))
     # A file that is merged again brings the counts that it brought before.
     same = lambda rows: rows.groupBy(*BUSINESS, "source_file").agg(F.min("landed_at").alias("landed_at"), F.max("copies").alias("copies"))
-    return merge_rows(spark, table, counts, format_month(parse_us_minute("invoice_date")), same)
+    return merge_rows(spark, table, counts, format_month(parse_us_minute("invoice_date")), same, source=landed)
 
 
 def lines_without_resent_copies(spark: SparkSession, table: str) -> DataFrame:
