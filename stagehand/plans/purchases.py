@@ -142,7 +142,11 @@ def match_returns_to_purchases(spark: SparkSession, source_dir: str) -> DataFram
     purchases come before returns, then smaller invoice numbers first. Returned units that no earlier purchase covers
     have a NULL ``purchase_invoice``.
     """
-    moves = _dated_customer_lines(spark, source_dir).groupBy(F.col("_customer").alias("customer_id"), "stock_code", "invoice_no").agg(
+    lines = _dated_customer_lines(spark, source_dir).select(F.col("_customer").alias("customer_id"), "stock_code", "invoice_no", "_qty", "_ts")
+    # What a customer never gave back matches nothing. Only lines of products with a return are sorted.
+    back = lines.where("_qty < 0").select(F.col("customer_id").alias("_by"), F.col("stock_code").alias("_code")).distinct()
+    returned = (F.col("customer_id") == F.col("_by")) & F.col("stock_code").eqNullSafe(F.col("_code"))
+    moves = lines.join(back, returned, "left_semi").groupBy("customer_id", "stock_code", "invoice_no").agg(
         F.sum("_qty").alias("quantity"), F.min("_ts").alias("time")
     )
     order = [F.col("time"), F.col("quantity") < 0, F.col("invoice_no")]

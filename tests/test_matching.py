@@ -102,3 +102,19 @@ def test_keyword_scores_equal_plain_python(spark, odd):
         assert r["precision"] == pytest.approx(r["n_positive"] / found)
         assert r["recall"] == pytest.approx(r["n_positive"] / positive)
         assert r["f1"] == pytest.approx(2 * r["n_positive"] / (found + positive))
+
+
+def test_only_products_with_a_return_are_matched(spark, scratch, monkeypatch):
+    line = lambda invoice, code, quantity, day: (invoice, code, "d", quantity, f"1/{day}/2023 9:00", "2.5", "7", "UK")
+    rows = [line("1", "A", "5", 1), line("C2", "A", "-3", 2), line("3", "B", "4", 1)]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in purchases.BUSINESS)).write.parquet(f"{scratch}/user_purchase.parquet")
+    sorted_codes = []
+    match = purchases.match_first_in_first_out
+
+    def watched(moves, *args):
+        sorted_codes.extend(r[0] for r in moves.select("stock_code").distinct().collect())
+        return match(moves, *args)
+
+    monkeypatch.setattr(purchases, "match_first_in_first_out", watched)
+    assert [tuple(r) for r in purchases.match_returns_to_purchases(spark, scratch).collect()] == [(7, "A", "C2", "1", 3)]
+    assert sorted_codes == ["A"]
