@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stagehand.llm import decontamination, language_model, main_text, near_duplicates, packing, pseudonyms, quality_rules, secrets, token_files, toxicity
 from stagehand.llm.encode import PieceEncoder
+from stagehand.llm.store import stored
 from stagehand.llm.words import word_hashes
 
 BYTES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -242,6 +243,17 @@ def test_junk_is_told_from_trusted_text(spark):
     assert [r["kept"] for r in rows] == [True] * 40 + [False, True, True]
 
 
+def test_texts_are_scored_where_they_are_read(spark):
+    texts = [" ".join(prose(k, 150)) for k in range(20)] + ["%$ ## @@ Ünknown !! " * 60, "a", None, ""]
+    docs = stored(documents(spark, texts), "test_documents")
+    for trusted in ("doc_id < 12", "doc_id < 0"):
+        counts = language_model.count_grams(docs.where(trusted))
+        scores = language_model.score_texts(docs, counts)
+        assert "Exchange" not in scores._jdf.queryExecution().toString()
+        same = {r["doc_id"]: r["bits"] for r in language_model.score_by_requests(docs, counts).collect()}
+        assert {r["doc_id"]: r["bits"] for r in scores.collect()} == pytest.approx(same) and len(same) == len(texts)
+
+
 def test_toxicity_on_held_out_texts(spark):
     texts = [" ".join([*prose(k, 60), *(["horridword"] if k % 3 == 0 else [])]) for k in range(150)] + [None]
     labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(100)], "doc_id long, toxic int")
