@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stagehand.llm import decontamination, language_model, main_text, near_duplicates, packing, pseudonyms, quality_rules, secrets, token_files, toxicity
+from stagehand.llm import decontamination, language_model, main_text, near_duplicates, packing, pseudonyms, quality_rules, secrets, store, token_files, toxicity
 from stagehand.llm.encode import PieceEncoder
 from stagehand.llm.store import stored
 from stagehand.llm.words import word_hashes
@@ -172,6 +172,13 @@ def brute_force_groups(texts):
     return label
 
 
+def test_short_tables_go_to_every_executor(spark, monkeypatch):
+    ids = stored(spark.range(8).toDF("doc_id"), "test_ids")
+    for most, everywhere in ((8, True), (7, False)):
+        monkeypatch.setattr(store, "MOST_HELD", most)
+        assert ("strategy=broadcast" in store.held(ids)._jdf.queryExecution().toString()) == everywhere
+
+
 @pytest.mark.parametrize("chunk_sets", [2000, 12])
 def test_near_duplicate_groups_equal_brute_force(spark, chunk_sets):
     base, texts = prose(3, 120), ["", None, "one word", "One word"]
