@@ -14,12 +14,13 @@ from stagehand.llm.decontamination import find_benchmark_text
 from stagehand.llm.language_model import classify_quality
 from stagehand.llm.near_duplicates import near_duplicates
 from stagehand.llm.pseudonyms import pseudonymize
-from stagehand.llm.store import stored
+from stagehand.llm.store import held, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` but for the ids in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ids = stored(dropped.select("doc_id").distinct(), "dropped_ids")
+    return docs.join(held(ids), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
