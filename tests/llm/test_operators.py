@@ -36,6 +36,23 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(path):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_words_next_to_new_punctuation_give_the_ids_of_whole_texts(path):
+    texts = ["x İ. İ-y", "see (well-known) a.b!", "one.\nTwo,\n\nthree\r\nfour", "l'air, d'. 's-'s", "so.<|endoftext|> no<|endoftext|>", "é, é. Ж; ½."]
+    encoder = PieceEncoder(path)
+    want = [e.ids for e in encoder._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+
+
+def test_known_words_do_not_go_through_the_tokenizer_again(monkeypatch):
+    encoder, sent = PieceEncoder(WORDS), []
+    encoder.encode(["some words known already"])
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: sent.extend(texts) or encode(texts))
+    encoder.encode(["see words, (known) already.\nnew"])
+    assert "new" in "".join(sent) and not any(word in text for word in ("words", "already") for text in sent)
+
+
 def test_dropping_old_pieces_changes_no_ids(monkeypatch):
     monkeypatch.setattr("stagehand.llm.encode.MAX_REMEMBERED", 40)
     encoder, texts = PieceEncoder(BYTES), [" ".join(prose(k % 5, 30)) for k in range(20)]
